@@ -45,10 +45,14 @@ def roll_label(ts: str | Column, seconds: int = ROLL_PERIOD_SECONDS) -> Column:
     return utc_format(floor_time(ts, seconds), ROLL_LABEL_FORMAT)
 
 
+def parse_utc(text: str | Column, pattern: str) -> Column:
+    """The instant of text read as UTC wall time with ``pattern``; null when it does not
+    match the pattern completely."""
+    wall = F.try_to_timestamp(_col(text), F.lit(pattern)).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+
+
 def parse_event_time(text: str | Column, pattern: str = EVENT_TIME_PATTERN) -> Column:
     """Epoch milliseconds of timestamp text read as UTC wall time; 0 when it does not match
     the pattern completely (null, other layouts, digits only, junk)."""
-    local = F.try_to_timestamp(_col(text), F.lit(pattern))
-    wall = local.cast("timestamp_ntz")
-    as_utc = F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
-    return F.coalesce(F.unix_millis(as_utc), F.lit(0).cast("bigint"))
+    return F.coalesce(F.unix_millis(parse_utc(text, pattern)), F.lit(0).cast("bigint"))

@@ -80,3 +80,39 @@ def exact_glob(path: str) -> str:
     character in brackets turns the path into a glob without widening it.
     """
     return f"{path[:-1]}[{path[-1]}]"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Python functions defined in the package are pickled by reference, so workers must be able
+    to import it. When it is not installed on the cluster, a zip of it is written once per
+    application to the shared folder and added with ``addPyFile``.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        for base, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    target = f"{shared_dir(spark)}/clickvane-py/{app}.zip"
+    fs, jpath = hadoop_fs(spark, target)
+    out = fs.create(jpath, True)
+    out.write(bytearray(buffer.getvalue()))
+    out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
