@@ -142,3 +142,65 @@ def partition_profile(spark: SparkSession, tables_dir: str, n: int = 16) -> Data
     """Rows per non-empty partition after hashing archive lines by file into ``n`` parts."""
     spread = partitions.redistribute(_lines(spark, tables_dir), n, "file_path")
     return partitions.partition_profile(spread)
+
+
+# Reference SQL (DuckDB) over the archive_lines table, stating the scan rules independently of
+# Spark's JSON reader: a line is kept when it (or its prefix up to the last '}') is valid JSON
+# and an object, and its serverTimestamp is absent, null, a JSON integer or integer text.
+ARCHIVE_PARSE_SQL = r"""
+WITH src AS (
+  SELECT file_path, line_no, value,
+    CASE WHEN json_valid(value) THEN value
+         WHEN json_valid(regexp_replace(value, '\}[^}]*$', '}'))
+           THEN regexp_replace(value, '\}[^}]*$', '}') END AS j
+  FROM archive_lines),
+typed AS (
+  SELECT *, json_type(j, '$.serverTimestamp') AS ts_type FROM src),
+flagged AS (
+  SELECT *, coalesce(j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND (ts_type IS NULL OR ts_type = 'NULL' OR ts_type IN ('BIGINT', 'UBIGINT')
+         OR (ts_type = 'VARCHAR'
+             AND TRY_CAST(json_extract_string(j, '$.serverTimestamp') AS BIGINT) IS NOT NULL)), false) AS ok
+  FROM typed)
+SELECT file_path, line_no, value, ok,
+  CASE WHEN ok THEN json_extract_string(j, '$.userAgent') END AS userAgent,
+  CASE WHEN ok THEN json_extract_string(j, '$.ipaddress') END AS ipaddress,
+  CASE WHEN ok THEN coalesce(TRY_CAST(json_extract_string(j, '$.serverTimestamp') AS BIGINT), 0) END AS serverTimestamp,
+  CASE WHEN ok THEN json_extract_string(j, '$.pageName') END AS pageName,
+  CASE WHEN ok THEN json_extract_string(j, '$.userId') END AS userId,
+  CASE WHEN ok THEN json_extract_string(j, '$.visitorId') END AS visitorId,
+  CASE WHEN ok THEN json_extract_string(j, '$.siteSections') END AS siteSections,
+  CASE WHEN ok THEN json_extract_string(j, '$.coreProductView') END AS coreProductView,
+  CASE WHEN ok THEN json_extract_string(j, '$.category') END AS category,
+  CASE WHEN ok THEN json_extract_string(j, '$.subCategory') END AS subCategory,
+  CASE WHEN ok THEN json_extract_string(j, '$.genre') END AS genre,
+  CASE WHEN ok THEN json_extract_string(j, '$.genreId') END AS genreId,
+  CASE WHEN ok THEN json_extract_string(j, '$.products') END AS products,
+  CASE WHEN ok THEN json_extract_string(j, '$.host') END AS host,
+  CASE WHEN ok THEN json_extract_string(j, '$.genreIdDetail') END AS genreIdDetail,
+  CASE WHEN ok THEN json_extract_string(j, '$.referer') END AS referer
+FROM flagged
+"""
+
+EVENT_COLUMNS_SQL = ", ".join(FLAT_EVENT_COLUMNS)
+
+PARSE_JSON_SQL = f"SELECT * EXCLUDE (value) FROM ({ARCHIVE_PARSE_SQL})"
+ARCHIVE_SCAN_SQL = f"SELECT {EVENT_COLUMNS_SQL} FROM ({ARCHIVE_PARSE_SQL}) WHERE ok"
+ARCHIVE_REJECTS_SQL = f"SELECT file_path, line_no, value FROM ({ARCHIVE_PARSE_SQL}) WHERE NOT ok"
+DROP_MALFORMED_SQL = f"SELECT file_path, line_no, {EVENT_COLUMNS_SQL} FROM ({ARCHIVE_PARSE_SQL}) WHERE ok"
+ARCHIVE_DIRECTORY_UNION_SQL = f"SELECT file_path, {EVENT_COLUMNS_SQL} FROM ({ARCHIVE_PARSE_SQL}) WHERE ok"
+DROP_BLANK_LINES_SQL = "SELECT file_path, line_no, value FROM archive_lines WHERE value IS NOT NULL AND value <> ''"
+SQL_VIEW_SQL = f"""SELECT genreId, genre, count(*) AS cnt FROM ({ARCHIVE_PARSE_SQL}) WHERE ok
+GROUP BY genreId, genre"""
+TOTAL_COUNTS_SQL = f"""SELECT genreId, genre, count(*) AS cnt FROM ({ARCHIVE_PARSE_SQL})
+WHERE ok AND genreId IS NOT NULL AND genreId <> 'null' GROUP BY genreId, genre"""
+GENRE_COUNTS_BY_ROLL_SQL = f"""SELECT regexp_extract(file_path, 'trackevent_([0-9]{{14}})', 1) AS roll_label,
+  genreId, genre, count(*) AS cnt FROM ({ARCHIVE_PARSE_SQL})
+WHERE ok AND genreId IS NOT NULL AND genreId <> 'null' GROUP BY ALL"""
+GENRE_RENAME_REPORT_SQL = f"""WITH t AS ({TOTAL_COUNTS_SQL}),
+ranked AS (SELECT *, count(*) OVER (PARTITION BY genreId) AS names,
+  row_number() OVER (PARTITION BY genreId ORDER BY cnt DESC, genre DESC NULLS LAST) AS rk FROM t)
+SELECT genreId, genre, cnt, rk = 1 AS chosen FROM ranked WHERE names >= 2"""
+ARCHIVE_COMPACTION_SQL = """SELECT regexp_extract(file_path, 'trackevent_([0-9]{14})', 1) AS roll_label, value
+FROM archive_lines"""
+MAP_PARTITIONS_SQL = "SELECT file_path, line_no, value FROM archive_lines"

@@ -63,3 +63,24 @@ def cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each word of either side, the sorted weight lists of both sides."""
     left, right = _sides(spark, tables_dir)
     return keyed.cogroup_lists(left, right, "word", "weight", "left_weights", "right_weights")
+
+
+# Reference SQL (DuckDB) over attribute_pairs, join_left and join_right. Keys match when equal
+# or both null (IS NOT DISTINCT FROM).
+MAP_VALUES_SQL = "SELECT attr_key, coalesce(attr_value, 'null') || '_' AS attr_value FROM attribute_pairs"
+COLLECT_BY_KEY_SQL = """SELECT attr_key, list(attr_value ORDER BY attr_value ASC NULLS FIRST) AS attr_values
+FROM attribute_pairs GROUP BY attr_key"""
+COMBINE_BY_KEY_SQL = """SELECT attr_key, list(attr_value ORDER BY attr_value ASC NULLS FIRST) AS attr_values,
+  count(*) AS n_values FROM attribute_pairs GROUP BY attr_key"""
+REDUCE_BY_KEY_SQL = "SELECT word, CAST(sum(weight) AS BIGINT) AS total FROM join_left GROUP BY word"
+INNER_JOIN_SQL = """SELECT l.word, l.weight AS left_weight, r.weight AS right_weight
+FROM join_left l JOIN join_right r ON l.word IS NOT DISTINCT FROM r.word"""
+JOIN_COMBINE_SQL = """SELECT l.word, CAST(l.weight AS BIGINT) + CAST(r.weight AS BIGINT) AS total
+FROM join_left l JOIN join_right r ON l.word IS NOT DISTINCT FROM r.word"""
+LEFT_OUTER_JOIN_SQL = """SELECT l.word, l.weight AS left_weight, r.weight AS right_weight
+FROM join_left l LEFT JOIN join_right r ON l.word IS NOT DISTINCT FROM r.word"""
+COGROUP_SQL = """WITH w AS (SELECT word FROM join_left UNION SELECT word FROM join_right),
+l AS (SELECT word, list(weight ORDER BY weight ASC NULLS FIRST) AS ws FROM join_left GROUP BY word),
+r AS (SELECT word, list(weight ORDER BY weight ASC NULLS FIRST) AS ws FROM join_right GROUP BY word)
+SELECT w.word, coalesce(l.ws, []::INTEGER[]) AS left_weights, coalesce(r.ws, []::INTEGER[]) AS right_weights
+FROM w LEFT JOIN l ON w.word IS NOT DISTINCT FROM l.word LEFT JOIN r ON w.word IS NOT DISTINCT FROM r.word"""

@@ -137,3 +137,33 @@ def single_file_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs = delimited_scan(spark, tables_dir)
     out = f"{run_dir(spark, 'occupation-export')}/occupations"
     return single_file_json(spark, jobs.select(render_json(["id", "occupationName"]).alias("json")), out)
+
+
+# Reference SQL (DuckDB) over person_lines and occupation_lines.
+_FIELDS_SQL = """CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+  ELSE string_split(regexp_replace(value, ',+$', ''), ',') END"""
+PERSONS_SQL = f"""SELECT file_name AS source, line_no, f[1] AS id, f[2] AS name, f[3] AS sex,
+  TRY_CAST(trim(f[4], ' ') AS INTEGER) AS age, CAST(0 AS BIGINT) AS date
+FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS f FROM person_lines)
+WHERE len(f) >= 4 AND TRY_CAST(trim(f[4], ' ') AS INTEGER) IS NOT NULL"""
+OCCUPATIONS_SQL = f"""SELECT f[1] AS id, f[2] AS occupationName
+FROM (SELECT {_FIELDS_SQL} AS f FROM occupation_lines) WHERE len(f) >= 2"""
+PERSON_SQL_TABLES_SQL = f"SELECT source, id, name, sex, age, date FROM ({PERSONS_SQL})"
+SELECT_ALL_SQL_REF = f"SELECT id, name, sex, age, date FROM ({PERSONS_SQL}) WHERE source = 'person_history.txt'"
+FILTER_COMPARE_SQL = f"SELECT id, name, sex, age, date FROM ({PERSONS_SQL}) WHERE age < 30"
+COUNT_ROWS_SQL = f"SELECT count(*) AS n FROM ({PERSONS_SQL})"
+SUM_COLUMN_SQL = f"SELECT CAST(sum(age) AS BIGINT) AS total_age FROM ({PERSONS_SQL})"
+LIMIT_ROWS_SQL = f"""SELECT id, name, sex, age, date FROM ({PERSONS_SQL})
+ORDER BY id NULLS FIRST, age NULLS FIRST, name NULLS FIRST LIMIT 10"""
+UNION_ALL_SQL = f"SELECT id, name, sex, age, date FROM ({PERSONS_SQL})"
+ENRICH_LOOKUP_SQL = f"""SELECT p.id, p.name, p.sex, p.age, o.occupationName
+FROM ({PERSONS_SQL}) p JOIN ({OCCUPATIONS_SQL}) o ON p.id = o.id"""
+DELIMITED_SCAN_SQL = OCCUPATIONS_SQL
+NUMBER_CASTS_SQL = f"""SELECT file_name, line_no, f[4] AS age_text, TRY_CAST(trim(f[4], ' ') AS INTEGER) AS age,
+  CAST(TRY_CAST(trim(f[4], ' ') AS INTEGER) AS VARCHAR) AS age_as_text
+FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS f FROM person_lines) WHERE len(f) >= 4"""
+FORMAT_RECORDS_SQL = f"""SELECT file_name, line_no,
+  coalesce(f[1], 'null') || ',' || coalesce(f[2], 'null') || ',' || coalesce(f[3], 'null') || ',' || coalesce(f[4], 'null') AS record
+FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS f FROM person_lines) WHERE len(f) >= 2"""
+MAP_ROWS_SQL = f"""SELECT file_name, line_no, f[2] AS name, f[4] AS age
+FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS f FROM person_lines)"""

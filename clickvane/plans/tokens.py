@@ -54,3 +54,24 @@ def token_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts_path = f"{work}/word_counts"
     word_count(spark, tables_dir).write.mode("overwrite").parquet(counts_path)
     return spark.read.parquet(counts_path)
+
+
+# Reference SQL (DuckDB) over token_lines. The split removes trailing empty fields: an empty
+# line gives [''] and a line of only commas gives [].
+SPLIT_SQL = """CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+  ELSE string_split(regexp_replace(value, ',+$', ''), ',') END"""
+TOKENS_SQL = f"""SELECT file_name, line_no, CAST(i - 1 AS INTEGER) AS pos, f[i] AS token
+FROM (SELECT file_name, line_no, {SPLIT_SQL} AS f FROM token_lines) s,
+  LATERAL (SELECT unnest(generate_series(1, len(f))) AS i) g"""
+SPLIT_FIELDS_SQL = f"SELECT file_name, line_no, {SPLIT_SQL} AS fields FROM token_lines"
+TOKENIZE_SQL = TOKENS_SQL
+KEY_BY_SQL = f"SELECT token AS key, 1 AS value FROM ({TOKENS_SQL})"
+WORD_COUNT_SQL = f"SELECT token AS word, count(*) AS n FROM ({TOKENS_SQL}) GROUP BY token"
+PAIR_PARTS_SQL = """CASE WHEN token = '' THEN [''] WHEN regexp_replace(token, ':+$', '') = '' THEN []::VARCHAR[]
+  ELSE string_split(regexp_replace(token, ':+$', ''), ':') END"""
+EXPLODE_PAIRS_SQL = f"""SELECT file_name, line_no, pos, p[1] AS key, p[2] AS value
+FROM (SELECT *, {PAIR_PARTS_SQL} AS p FROM ({TOKENS_SQL})) WHERE len(p) >= 2"""
+FLAT_MAP_ROWS_SQL = f"SELECT file_name, line_no, pos, token FROM ({TOKENS_SQL}) WHERE token LIKE '%:%'"
+CONCAT_PARTITIONS_SQL = """SELECT file_name, string_agg(value || ',', '' ORDER BY line_no) AS joined
+FROM token_lines GROUP BY file_name"""
+FOREACH_SINK_SQL = "SELECT file_name, line_no, value FROM token_lines"

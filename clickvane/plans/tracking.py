@@ -209,3 +209,9 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str,
                .where(F.col("visible_from").isNotNull()))
     bodies = docs.select(F.col("window_start").alias("visible_from"), "body")
     return visible.join(bodies, "visible_from").select("window_start", "visible_from", "body")
+
+
+# Reference SQL (DuckDB): roll labels of record times, floored to 5 minutes in UTC.
+ROLL_LABEL_SQL = """SELECT DISTINCT record_ts,
+  strftime(time_bucket(INTERVAL 5 MINUTE, record_ts AT TIME ZONE 'UTC'), '%Y%m%d%H%M%S') AS label
+FROM tracking_messages"""
