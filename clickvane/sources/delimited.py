@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, functions as F
 from clickvane.functions.text import field, int_from_text, split_fields
 
 
-def _fail_when(condition, message: str, value: str):
-    return F.when(condition, F.raise_error(F.concat(F.lit(message), F.col(value))))
+def _checked(column, bad, message: str, value: str, strict: bool):
+    """In strict mode the check sits inside an output column, so that column pruning cannot
+    drop it: a bad line stops the job when the column is computed."""
+    if not strict:
+        return column
+    return F.when(bad, F.raise_error(F.concat(F.lit(message), F.col(value)))).otherwise(column)
 
 
 def persons(lines: DataFrame, value: str = "value", source: str | None = "file_name",
@@ -26,10 +30,9 @@ def persons(lines: DataFrame, value: str = "value", source: str | None = "file_n
     staged = lines.select("*", f.alias("_f"))
     age = int_from_text(field("_f", 3))
     bad = (F.size("_f") < 4) | age.isNull()
-    if strict:
-        staged = staged.select("*", _fail_when(bad, "bad person line: ", value).alias("_chk"))
-    else:
+    if not strict:
         staged = staged.where(~bad)
+    age = _checked(age, bad, "bad person line: ", value, strict)
     cols = [F.col(source).alias("source")] if source else []
     return staged.select(
         *cols,
@@ -45,8 +48,7 @@ def occupations(lines: DataFrame, value: str = "value", strict: bool = False) ->
     """``id, occupationName`` lines as typed rows; extra fields are ignored, nothing trimmed."""
     staged = lines.select("*", split_fields(value).alias("_f"))
     short = F.size("_f") < 2
-    if strict:
-        staged = staged.select("*", _fail_when(short, "short occupation line: ", value).alias("_chk"))
-    else:
+    if not strict:
         staged = staged.where(~short)
-    return staged.select(field("_f", 0).alias("id"), field("_f", 1).alias("occupationName"))
+    name = _checked(field("_f", 1), short, "short occupation line: ", value, strict)
+    return staged.select(field("_f", 0).alias("id"), name.alias("occupationName"))
