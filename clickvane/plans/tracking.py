@@ -215,3 +215,11 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str,
 ROLL_LABEL_SQL = """SELECT DISTINCT record_ts,
   strftime(time_bucket(INTERVAL 5 MINUTE, record_ts AT TIME ZONE 'UTC'), '%Y%m%d%H%M%S') AS label
 FROM tracking_messages"""
+
+
+def message_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per reason and UTC day of their record time, one count per log
+    position, for watching the feed's quality."""
+    decoded = _decoded(spark, tables_dir, distinct=True).where(F.col("reason").isNotNull())
+    day = time.utc_format("record_ts", "yyyy-MM-dd").alias("day")
+    return decoded.groupBy(day, "reason").agg(F.count(F.lit(1)).alias("n_messages"))

@@ -53,3 +53,11 @@ def test_archive_round_trip_keeps_product_views(spark):
     views = tracking.product_views(spark, d, clock=1).drop("kafka_partition", "kafka_offset", "event_index")
     archived = streams.stream_archive(spark, d).drop("serverTimestamp")
     assert sorted(map(repr, archived.collect())) == sorted(map(repr, views.drop("serverTimestamp").collect()))
+
+
+def test_reject_summary_counts_every_reject(spark):
+    d = data_dir("odd")
+    summary = tracking.message_reject_summary(spark, d)
+    total = summary.agg(F.sum("n_messages")).first()[0]
+    assert total == tracking.message_rejects(spark, d).count()
+    assert {r["reason"] for r in summary.collect()} <= {"null_value", "not_json", "no_events"}
