@@ -152,8 +152,9 @@ def view_events(decoded: DataFrame, clock: Column | int | None = None,
 def distinct_views(views: DataFrame) -> DataFrame:
     """One row per event of each log position.
 
-    Copies of a redelivered record are identical, so de-duplicating the few projected columns
-    of its product views is equivalent to de-duplicating whole records first, and shuffles far
-    fewer bytes. The key is near-unique, so no task receives a hot group.
+    Copies of a redelivered record are identical rows, and so are their projected events, so a
+    plain ``distinct`` over the few projected columns removes them: it plans as a hash
+    aggregation on keys only (no sort), shuffles far fewer bytes than de-duplicating whole
+    records, and its key is near-unique, so no task receives a hot group.
     """
-    return views.dropDuplicates(EVENT_KEY)
+    return views.distinct()

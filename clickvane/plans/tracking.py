@@ -186,8 +186,9 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str,
     """The visible ``meta`` document after each batch, when empty batches publish nothing.
 
     Batches are the record-time windows holding at least one record. The latest publishing
-    batch at or before each batch is found per day with a window function, and carried over
-    day boundaries from a small per-day table, so no single task sees every batch.
+    batch at or before each batch (its start and document together) is found per day with a
+    window function, and carried over day boundaries from a small per-day table, so no single
+    task sees every batch and the documents are computed once.
     """
     decoded = _decoded(spark, tables_dir)
     batches = (_messages(spark, tables_dir)
@@ -196,19 +197,22 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str,
     counts = statistics.genre_counts(views, by=("window_start",))
     docs = statistics.increment_body(statistics.increment_entries(counts, by=("window_start",)),
                                      by=("window_start",))
-    marked = (batches.join(docs.select("window_start", F.lit(True).alias("_pub")), "window_start", "left")
+    # The per-window documents feed two branches below; a reliable checkpoint in the shared
+    # folder computes them (and the decode under them) once.
+    docs = docs.checkpoint()
+    published = F.struct(F.col("window_start").alias("since"), F.col("body").alias("body"))
+    marked = (batches.join(docs, "window_start", "left")
               .select("window_start", F.date_trunc("day", "window_start").alias("_day"),
-                      F.when(F.col("_pub"), F.col("window_start")).alias("_pub_from")))
+                      F.when(F.col("body").isNotNull(), published).alias("_pub")))
     in_day = Window.partitionBy("_day").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    marked = marked.select("*", F.last("_pub_from", ignorenulls=True).over(in_day).alias("_from_day"))
-    per_day = marked.groupBy("_day").agg(F.max("_pub_from").alias("_day_last"))
+    marked = marked.select("*", F.last("_pub", ignorenulls=True).over(in_day).alias("_in_day"))
+    per_day = marked.groupBy("_day").agg(F.max("_pub").alias("_day_last"))
     before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.select("_day", F.last("_day_last", ignorenulls=True).over(before).alias("_carry"))
-    visible = (marked.join(carry, "_day")
-               .select("window_start", F.coalesce("_from_day", "_carry").alias("visible_from"))
-               .where(F.col("visible_from").isNotNull()))
-    bodies = docs.select(F.col("window_start").alias("visible_from"), "body")
-    return visible.join(bodies, "visible_from").select("window_start", "visible_from", "body")
+    visible = marked.join(carry, "_day").select(
+        "window_start", F.coalesce("_in_day", "_carry").alias("_visible"))
+    return visible.where(F.col("_visible").isNotNull()).select(
+        "window_start", F.col("_visible.since").alias("visible_from"), F.col("_visible.body").alias("body"))
 
 
 # Reference SQL (DuckDB): roll labels of record times, floored to 5 minutes in UTC.

@@ -57,6 +57,9 @@ def file_stream(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per log position: redelivered copies share partition and offset and are
-    identical, so any copy may stand for the record."""
-    return messages.dropDuplicates(RECORD_KEY)
+    """One row per log position.
+
+    Redelivered copies share partition and offset and are identical rows, so ``distinct``
+    keeps exactly one per position; it plans as a keys-only hash aggregation, with no sort.
+    """
+    return messages.distinct()

@@ -61,3 +61,33 @@ def test_reject_summary_counts_every_reject(spark):
     total = summary.agg(F.sum("n_messages")).first()[0]
     assert total == tracking.message_rejects(spark, d).count()
     assert {r["reason"] for r in summary.collect()} <= {"null_value", "not_json", "no_events"}
+
+
+def test_skip_empty_batches_against_brute_force(spark):
+    import json
+
+    d = data_dir("sf0.001")
+    stamps = [r[0] for r in spark.read.parquet(f"{d}/tracking_messages.parquet").select(
+        (F.floor(F.unix_micros("record_ts") / 10_000_000)).alias("w")).distinct().collect()]
+    docs: dict[int, dict] = {}
+    for r in tracking.tumbling_counts(spark, d).select(
+            (F.unix_micros("window_start") / 10_000_000).cast("long").alias("w"), "genreId", "genre", "cnt").collect():
+        if r["genreId"] is None or r["genreId"] == "null":
+            continue
+        best = docs.setdefault(r["w"], {}).get(r["genreId"])
+        cand = (r["cnt"], r["genre"] is not None, r["genre"] or "")
+        if best is None or cand > best:
+            docs[r["w"]][r["genreId"]] = cand
+    expected = {}
+    last = None
+    for w in sorted(stamps):
+        if w in docs:
+            last = (w, {k: {"eventName": (v[2] if v[1] else None), "count": str(v[0])} for k, v in docs[w].items()})
+        if last is not None:
+            expected[w] = last
+    got = {}
+    for r in tracking.skip_empty_batches(spark, d).select(
+            (F.unix_micros("window_start") / 10_000_000).cast("long").alias("w"),
+            (F.unix_micros("visible_from") / 10_000_000).cast("long").alias("v"), "body").collect():
+        got[r["w"]] = (r["v"], json.loads(r["body"]))
+    assert got == expected
