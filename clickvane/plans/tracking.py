@@ -49,8 +49,11 @@ def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that are not envelopes, one per log position, with the reason."""
-    return events.message_rejects(_decoded(spark, tables_dir, distinct=True))
+    """Messages that are not envelopes, one per log position, with the reason.
+
+    Copies are identical, so they are removed after classification, on the few reject rows.
+    """
+    return events.message_rejects(_decoded(spark, tables_dir)).distinct()
 
 
 def decode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,6 +227,7 @@ FROM tracking_messages"""
 def message_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per reason and UTC day of their record time, one count per log
     position, for watching the feed's quality."""
-    decoded = _decoded(spark, tables_dir, distinct=True).where(F.col("reason").isNotNull())
+    decoded = (_decoded(spark, tables_dir).where(F.col("reason").isNotNull())
+               .select("kafka_partition", "kafka_offset", "record_ts", "reason").distinct())
     day = time.utc_format("record_ts", "yyyy-MM-dd").alias("day")
     return decoded.groupBy(day, "reason").agg(F.count(F.lit(1)).alias("n_messages"))

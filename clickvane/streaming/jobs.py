@@ -2,9 +2,10 @@
 
 Each micro-batch runs inside ``foreachBatch``:
 
-1. copies of a record within the batch collapse to one (log positions are exact under the
-   query's checkpoint, so a position is not read again by a later batch);
-2. messages are decoded once and persisted for the batch;
+1. messages are decoded once and persisted for the batch;
+2. copies of a record within the batch collapse to one after projection, on the small reject
+   and view rows rather than the raw payloads (log positions are exact under the query's
+   checkpoint, so a position is not read again by a later batch);
 3. rejects and product views are written first, under folders named by the batch, with
    dynamic partition overwrite, so a replayed batch rewrites its own output;
 4. counts per 10-second record-time window and genre are written, then the latest window's
@@ -47,7 +48,7 @@ def checkpoint_tag(checkpoint: str) -> str:
 
 
 def write_rejects(decoded: DataFrame, root: str, batch: str) -> None:
-    rejects = events.message_rejects(decoded).select(
+    rejects = events.message_rejects(decoded).distinct().select(
         "kafka_partition", "kafka_offset", "reason", "value_text", F.lit(batch).alias("batch"))
     (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(root))
@@ -56,11 +57,11 @@ def write_rejects(decoded: DataFrame, root: str, batch: str) -> None:
 def process_batch(batch_df: DataFrame, batch: str, out: LiveOutputs,
                   seconds: int = BATCH_SECONDS, count: bool = True) -> None:
     """Archive, count and publish one micro-batch of raw messages (with a clock column)."""
-    batch_df = messages.distinct_records(batch_df)
     decoded = events.decode_messages(batch_df, carry=("record_ts", CLOCK)).persist()
     try:
         write_rejects(decoded, out.rejects, batch)
-        views = events.view_events(decoded, F.col(CLOCK), carry=("record_ts", CLOCK))
+        views = events.distinct_views(
+            events.view_events(decoded, F.col(CLOCK), carry=("record_ts", CLOCK)))
         archive_sink.write_batch(views, out.archive, batch)
         if not count:
             return
