@@ -91,3 +91,19 @@ def test_skip_empty_batches_against_brute_force(spark):
             (F.unix_micros("visible_from") / 10_000_000).cast("long").alias("v"), "body").collect():
         got[r["w"]] = (r["v"], json.loads(r["body"]))
     assert got == expected
+
+
+def test_rolling_archive_reads_back_as_product_views(spark):
+    from clickvane.functions.time import floor_time, roll_label
+    from clickvane.operators import events as ev
+    from clickvane.sources import archive as src
+
+    d = data_dir("sf0.001")
+    lines = streams.rolling_archive(spark, d)
+    back = src.archive_scan(lines.withColumnRenamed("line", "value"), keep=("roll_label",))
+    decoded = ev.decode_messages(spark.read.parquet(f"{d}/tracking_messages.parquet"))
+    end = floor_time("record_ts", 10) + F.make_dt_interval(secs=F.lit(10))
+    views = ev.distinct_views(ev.view_events(decoded, F.unix_millis(end), carry=("record_ts",)))
+    expected = views.select(roll_label(F.timestamp_millis("serverTimestamp")).alias("roll_label"),
+                            *back.columns[1:])
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, expected.collect()))
