@@ -36,7 +36,8 @@ def write_run(events: DataFrame, folder: str, roll_seconds: int = ROLL_PERIOD_SE
     """Write a whole batch run under ``folder/roll=<label>/``, replacing the folder's
     previous content, so rerunning the same input replaces its own output."""
     rows = archive_rows(events, roll_seconds).select("value", "roll")
-    rows.write.mode("overwrite").partitionBy("roll").text(folder)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("roll").text(folder))
 
 
 def compact_rolls(lines: DataFrame, out: str, roll: str = "roll_label",
