@@ -6,9 +6,11 @@ comparable row per document or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickvane.llm import exact_duplicates, ngram_jaccard, repeated_passages, vector_join
+from clickvane.llm import exact_duplicates, ngram_jaccard, repeated_passages, token_files, vector_join
 from clickvane.tables import load
 
 
@@ -31,3 +33,11 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of ``embeddings`` with a cosine of 0.95 or more."""
     return vector_join.near_vectors(load(spark, tables_dir, "embeddings"))
+
+
+def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write ``documents`` as token-id files, end id 2 after each, and read them back.
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to the variable TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_token_files(load(spark, tables_dir, "documents"), path, end_id=2)
+    return token_files.read_documents(files)
