@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickvane.llm import exact_duplicates, ngram_jaccard, repeated_passages, token_files, vector_join
+from clickvane.llm import (
+    exact_duplicates, ngram_jaccard, repeated_passages, sequence_packing, source_mixing, token_files, vector_join,
+)
 from clickvane.tables import load
 
 
@@ -41,3 +43,20 @@ def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     files = token_files.write_token_files(load(spark, tables_dir, "documents"), path, end_id=2)
     return token_files.read_documents(files)
+
+
+WORDS = r"coalesce(regexp_count(text, '[^\\x20\\x09-\\x0D]+'), 0)"
+SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each of ``documents`` goes into a mix of 150% of all words, by source weights."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "source", F.expr(WORDS).alias("size"))
+    plan = source_mixing.plan_mix(docs, "size", SOURCE_WEIGHTS, share=1.5)
+    return plan.select("doc_id", F.col("size").cast("bigint").alias("size"), "source_size", "target",
+                       (F.col("size") * F.size("shards")).cast("bigint").alias("taken"), "source", "shards")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the words of ``documents``, one end mark after each, go in training sequences."""
+    return sequence_packing.pack_documents(load(spark, tables_dir, "documents"), f"{WORDS} + 1")
