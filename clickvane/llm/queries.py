@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickvane.llm import (
-    exact_duplicates, ngram_jaccard, repeated_passages, sequence_packing, source_mixing, token_files, vector_join,
+    exact_duplicates, ngram_jaccard, repeated_passages, sequence_packing, source_mixing, token_files,
+    toxicity, vector_join,
 )
 from clickvane.tables import load
 
@@ -60,3 +61,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the words of ``documents``, one end mark after each, go in training sequences."""
     return sequence_packing.pack_documents(load(spark, tables_dir, "documents"), f"{WORDS} + 1")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each of ``documents``, learnt from ``labels``."""
+    return toxicity.toxicity(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
