@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickvane.llm import (
-    exact_duplicates, ngram_jaccard, repeated_passages, sequence_packing, source_mixing, token_files,
-    toxicity, vector_join,
+    exact_duplicates, language_id, ngram_jaccard, quality, repeated_passages, sequence_packing,
+    source_mixing, token_files, toxicity, vector_join,
 )
 from clickvane.tables import load
 
@@ -66,3 +66,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for each of ``documents``, learnt from ``labels``."""
     return toxicity.toxicity(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each of ``documents``, learnt from the ``lang`` of two thirds of them."""
+    return language_id.identify_language(load(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for each of ``documents``, learnt from ``labels``."""
+    return quality.quality(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
