@@ -5,8 +5,9 @@ shingles. The plan finds every link that matters for grouping without ever listi
 group:
 
 1. A pair this similar must share one of the first ``n - ceil(percent * n / 100) + 1`` shingles in
-   any common order. With hash order, a quarter of each set is counted; documents without a
-   repeated shingle there are done.
+   any common order. Two fifths of all shingles, chosen by hash, are counted. A document with that many
+   among them that occur nowhere else links with nothing: put these first, and its partners would
+   have to share one.
 2. The others are collapsed to distinct sets, and the order becomes rarest first, which keeps
    frequent shingles out of the prefixes that bring pairs together.
 3. The shingle order is cut into fragments. Each fragment counts its own partial overlaps for the
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
@@ -29,6 +31,8 @@ from clickvane.llm.wordhash import mix, shingle_sets
 
 FRAGMENT_BITS = 3
 CENTRES = 4
+COUNTED = np.uint64(int(0.4 * 2 ** 64))  # shingles with lower hashes are counted
+_NONE = np.zeros(0, np.int64)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -41,12 +45,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     links with nothing. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sets = stored(_prefixes(docs, width, percent), "shingle-prefixes")
-    shingles = sets.select("doc_id", F.explode("prefix").alias("shingle"))
-    repeated = shingles.groupBy("shingle").count().where("count > 1").select("shingle")
-    suspects = shingles.join(repeated, "shingle").select("doc_id").distinct()
-    full = _full_sets(docs, width, bit_filter(suspects.select(F.xxhash64("doc_id"))))
-    full = stored(full.where("doc_id IS NOT NULL"), "shingle-sets")
+    once = _sampled_shingles(docs, width).groupBy("shingle").agg(
+        F.count("*").alias("times"), F.min("doc_id").alias("doc_id"), F.min("n").alias("n")).where("times = 1")
+    alone = once.groupBy("doc_id", "n").count().where(F.col("count") >= _prefix_length(F.col("n"), percent))
+    suspects = docs.select("doc_id").join(alone, "doc_id", "left_anti")
+    sets = stored(_sets(docs, width, bit_filter(suspects.select(F.xxhash64("doc_id")))), "shingle-sets")
+    full = sets.where("shingles IS NOT NULL AND n_shingles > 0 AND doc_id IS NOT NULL")
 
     same = ["n_shingles", "check_a", "check_b"]
     classes = stored(full.groupBy(*same).agg(F.min("doc_id").alias("id"),
@@ -60,35 +64,41 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _prefix_length(n, percent: int):
+def _prefix_length(n: Column, percent: int) -> Column:
     """How many shingles, first in any common order, a similar set must share one of."""
-    return n - (percent * n + 99) // 100 + 1
+    return n - F.ceil(n * percent / 100) + 1
 
 
-def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _sampled_shingles(docs: DataFrame, width: int) -> DataFrame:
+    """``shingle, doc_id, n`` for the shingles of each document with the lowest hashes."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(shingle_sets(batch["text"].to_pylist(), width))
-        first = [s[:_prefix_length(len(s), percent)].view(np.int64) for s in sets]
-        return pa.record_batch([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                                lists(first, pa.int64())], ["doc_id", "n_shingles", "prefix"])
+        low = [s[:np.searchsorted(s, COUNTED)] for s in sets]
+        row = np.repeat(np.arange(len(sets)), [len(s) for s in low])
+        sizes = np.array([len(s) for s in sets], np.int64)
+        return pa.record_batch([pa.array(np.concatenate(low).view(np.int64)), batch["doc_id"].take(pa.array(row)),
+                                pa.array(sizes[row])], ["shingle", "doc_id", "n"])
 
-    return map_arrow(docs, run, "doc_id bigint, n_shingles bigint, prefix array<bigint>")
+    return map_arrow(docs.where("doc_id IS NOT NULL"), run, "shingle bigint, doc_id bigint, n bigint")
 
 
-def _full_sets(docs: DataFrame, width: int, suspects: np.ndarray) -> DataFrame:
-    """Whole shingle sets, with two check sums that identify a set, of the suspected documents."""
+def _sets(docs: DataFrame, width: int, suspects: np.ndarray) -> DataFrame:
+    """The size of every document's shingle set; for the suspects also the set, and two check sums
+    that identify it."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        batch = batch.filter(pa.array(in_filter(suspects, batch["key"].to_numpy())))
         sets = list(shingle_sets(batch["text"].to_pylist(), width))
-        sums = np.array([(s.sum(), mix(s).sum()) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+        wanted = in_filter(suspects, batch["key"].to_numpy())
+        sums = np.array([(s.sum(), mix(s).sum()) if w else (0, 0) for s, w in zip(sets, wanted)], np.uint64)
+        sums = sums.reshape(-1, 2).view(np.int64)
+        kept = lists([s.view(np.int64) if w else _NONE for s, w in zip(sets, wanted)], pa.int64())
         return pa.record_batch(
             [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]),
-             pa.array(sums[:, 1]), lists([s.view(np.int64) for s in sets], pa.int64())],
+             pa.array(sums[:, 1]), pc.if_else(pa.array(wanted), kept, None)],
             ["doc_id", "n_shingles", "check_a", "check_b", "shingles"])
 
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
     return map_arrow(keyed, run, "doc_id bigint, n_shingles bigint, check_a bigint, check_b bigint, "
-                                 "shingles array<bigint>").where("n_shingles > 0")
+                                 "shingles array<bigint>")
 
 
 def _similar(sets: DataFrame, percent: int) -> DataFrame:
@@ -100,8 +110,7 @@ def _similar(sets: DataFrame, percent: int) -> DataFrame:
     # A set's unshared shingles are its rarest: they come first in its prefix and match nothing.
     one = Window.partitionBy("id")
     place = F.row_number().over(one.orderBy("sets", "shingle")) + F.col("n") - F.count("*").over(one)
-    needed = F.expr(f"n - (({percent} * n + 99) div 100) + 1")
-    ranked = stored(shared.select("id", "n", "shingle", (place <= needed).alias("leads"),
+    ranked = stored(shared.select("id", "n", "shingle", (place <= _prefix_length(F.col("n"), percent)).alias("leads"),
                                   (F.count("*").over(one) * 100 >= F.col("n") * percent).alias("may"))
                     .where("may"), "shared-shingles")
     parts = stored(ranked.groupBy("id", "n", F.shiftrightunsigned("shingle", 64 - FRAGMENT_BITS)
