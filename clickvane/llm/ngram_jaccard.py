@@ -110,30 +110,31 @@ def _similar(sets: DataFrame, percent: int) -> DataFrame:
     # A set's unshared shingles are its rarest: they come first in its prefix and match nothing.
     one = Window.partitionBy("id")
     place = F.row_number().over(one.orderBy("sets", "shingle")) + F.col("n") - F.count("*").over(one)
-    ranked = stored(shared.select("id", "n", "shingle", (place <= _prefix_length(F.col("n"), percent)).alias("leads"),
+    ranked = stored(shared.select("id", "n", "shingle", (F.col("n") - place + 1).alias("rest"),
+                                  (place <= _prefix_length(F.col("n"), percent)).alias("leads"),
                                   (F.count("*").over(one) * 100 >= F.col("n") * percent).alias("may"))
                     .where("may"), "shared-shingles")
     parts = stored(ranked.groupBy("id", "n", F.shiftrightunsigned("shingle", 64 - FRAGMENT_BITS)
                                   .alias("fragment"))
                    .agg(F.collect_list("shingle").alias("part")), "fragments")
-    leads = ranked.where("leads").select("shingle", "id", "n")
+    leads = ranked.where("leads").select("shingle", "id", "n", "rest")
 
     links = None
     for round_keys in ([], ["shingle"]):
         grouped = _grouped(leads, links)
-        centres = [F.min_by(F.struct("id", "n", "unit"), F.xxhash64("id", F.lit(i), *round_keys))
+        centres = [F.min_by(F.struct("id", "n", "rest", "unit"), F.xxhash64("id", F.lit(i), *round_keys))
                    for i in range(CENTRES)]
         centres = grouped.groupBy("shingle").agg(F.array_distinct(F.array(*centres)).alias("centres"))
         centres = centres.select("shingle", F.explode("centres").alias("c"))
         near = grouped.join(centres, "shingle").where(
-            (F.col("unit") != F.col("c.unit")) & _sizes_fit(F.col("n"), F.col("c.n"), percent))
+            (F.col("unit") != F.col("c.unit")) & _may_link("n", "rest", "c.n", "c.rest", percent))
         near = near.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b"))
         found = _verified(near.distinct(), parts, percent)
         links = stored(found if links is None else links.unionByName(found), "similar")
     grouped = _grouped(leads, links)
     apart = grouped.alias("l").join(grouped.alias("r"), (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.id") < F.col("r.id"))
                       & (F.col("l.unit") != F.col("r.unit"))
-                      & _sizes_fit(F.col("l.n"), F.col("r.n"), percent))
+                      & _may_link("l.n", "l.rest", "r.n", "r.rest", percent))
     apart = apart.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
     return links.unionByName(_verified(apart, parts, percent))
 
@@ -145,14 +146,17 @@ def _grouped(leads: DataFrame, links: DataFrame | None) -> DataFrame:
         return leads.withColumn("unit", F.col("id"))
     groups = connected_components(links)
     named = (leads.join(groups, F.col("id") == F.col("node"), "left")
-             .select("shingle", "id", "n", F.coalesce("component", "id").alias("unit")))
+             .select("shingle", "id", "n", "rest", F.coalesce("component", "id").alias("unit")))
     named = stored(named, "grouped")
     mixed = named.groupBy("shingle").agg(F.min("unit").alias("lo"), F.max("unit").alias("hi"))
     return named.join(mixed.where("lo < hi").select("shingle"), "shingle")
 
 
-def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
-    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+def _may_link(n: str, rest: str, m: str, rest_m: str, percent: int) -> Column:
+    """Whether two sets of ``n`` and ``m`` shingles may be similar if a shared shingle is their first,
+    with ``rest`` and ``rest_m`` shingles from there on. True for the first one of every link."""
+    both = F.least(rest, rest_m)
+    return both * 100 >= (F.col(n) + F.col(m) - both) * percent
 
 
 def _verified(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
