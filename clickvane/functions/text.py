@@ -17,7 +17,7 @@ def split_fields(c: str | Column, delimiter: str = ",") -> Column:
     """
     text = _col(c)
     escaped = "\\" + delimiter
-    stripped = F.regexp_replace(text, f"{escaped}+$", "")
+    stripped = F.regexp_replace(text, f"{escaped}+\\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

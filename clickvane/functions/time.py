@@ -34,22 +34,22 @@ def floor_ms(ms: str | Column, seconds: int) -> Column:
     return F.timestamp_millis(F.floor(_col(ms) / period) * period)
 
 
-def utc_format(ts: str | Column, fmt: str) -> Column:
-    """Format a timestamp as its UTC wall-clock time, whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, fmt)
+def utc_text(ts: str | Column) -> Column:
+    """A time as ``yyyy-MM-dd HH:mm:ss`` in UTC. Its seconds are added to a time without a zone, so
+    the session's zone and its clock changes do not matter."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=F.unix_seconds(_col(ts)))).cast("string")
 
 
 def roll_label(ts: str | Column, seconds: int = ROLL_PERIOD_SECONDS) -> Column:
     """The archive roll label of a time: floored to the roll period, as 14 UTC digits."""
-    return utc_format(floor_time(ts, seconds), ROLL_LABEL_FORMAT)
+    return F.regexp_replace(utc_text(floor_time(ts, seconds)), "[^0-9]", "")
 
 
 def parse_utc(text: str | Column, pattern: str) -> Column:
     """The instant of text read as UTC wall time with ``pattern``; null when it does not
-    match the pattern completely."""
-    wall = F.try_to_timestamp(_col(text), F.lit(pattern)).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+    match the pattern completely. The zone is parsed along, so that it never is the session's."""
+    return F.try_to_timestamp(F.concat(_col(text), F.lit("Z")), F.lit(f"{pattern}X"))
 
 
 def parse_event_time(text: str | Column, pattern: str = EVENT_TIME_PATTERN) -> Column:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+# scheme://user@host:port/path; the host may hold any character that does not end it.
+_ABSOLUTE = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -11,14 +14,12 @@ def _col(c: str | Column) -> Column:
 
 def referer_host(c: str | Column) -> Column:
     """The host of an absolute URL, case kept, without user, port or path; '' otherwise."""
-    url = _col(c)
-    return F.coalesce(F.try_parse_url(url, F.lit("HOST")), F.lit(""))
+    host = F.regexp_extract(_col(c), _ABSOLUTE + r"(\[[^\]/?#]*\]|[^/?#:@]*)", 1)
+    return F.coalesce(host, F.lit(""))
 
 
 def referer_section(c: str | Column) -> Column:
-    """The first path segment of an absolute URL (between the first and second '/');
-    '' for a path without a second '/', a null referer or text that is not a URL."""
-    url = _col(c)
-    path = F.when(F.try_parse_url(url, F.lit("PROTOCOL")).isNotNull(),
-                  F.try_parse_url(url, F.lit("PATH")))
-    return F.coalesce(F.regexp_extract(path, r"^/([^/]*)/", 1), F.lit(""))
+    """The first path segment of an absolute URL (between the first and second '/'), whatever its
+    query and fragment hold; '' for a path without a second '/', a null referer or other text."""
+    section = F.regexp_extract(_col(c), _ABSOLUTE + r"[^/?#]*/([^/?#]*)/", 1)
+    return F.coalesce(section, F.lit(""))

@@ -19,6 +19,7 @@ from clickvane.schemas import (
 POSITION = ["kafka_partition", "kafka_offset"]
 EVENT_KEY = POSITION + ["event_index"]
 PRODUCT_VIEW_FLAG = "1"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_messages(messages: DataFrame, carry: tuple[str, ...] = ("record_ts",)) -> DataFrame:
@@ -32,11 +33,14 @@ def decode_messages(messages: DataFrame, carry: tuple[str, ...] = ("record_ts",)
     text = decode_text("value")
     staged = messages.select(*POSITION, *carry, "value", text.alias("value_text"))
     parsed = F.from_json(F.col("value_text"), ENVELOPE_WITH_CORRUPT,
-                         {"columnNameOfCorruptRecord": CORRUPT})
+                         {"columnNameOfCorruptRecord": CORRUPT, **STRICT})
     # A one-element explode pins the parse: later filters reuse it instead of re-parsing.
     staged = staged.select("*", F.explode(F.array(parsed)).alias("_env"))
     env = F.col("_env")
-    not_object = env[CORRUPT].isNotNull() & F.json_object_keys("value_text").isNull()
+    # Parsers stop at the end of the first value; inside brackets, anything after it shows.
+    alone = F.from_json(F.concat(F.lit("["), "value_text", F.lit("]")), "array<string>", STRICT)
+    one = F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).startswith("{"), F.lit(False))
+    not_object = ~one | env[CORRUPT].isNotNull() & F.json_object_keys("value_text").isNull()
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(env.isNull(), "not_json")
               .when(not_object, "not_json")

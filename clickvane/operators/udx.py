@@ -10,6 +10,8 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from clickvane.session import ship_package
@@ -39,12 +41,6 @@ def flat_map_rows(df: DataFrame, fn: Callable, schema: T.StructType, inputs: lis
             .select(*keep, *[F.col("_r")[f.name].alias(f.name) for f in schema.fields]))
 
 
-def flat_map_columns(df: DataFrame, fn: Callable[[DataFrame], Column],
-                     keep: tuple[str, ...] = ()) -> DataFrame:
-    """The expression form of ``flat_map_rows``: ``fn`` builds an array column of structs
-    from the row's columns, so the work stays in the JVM."""
-    return df.select(*keep, F.inline(fn(df)))
-
 
 def map_partitions(df: DataFrame, fn: Callable[[Iterator], Iterable], schema,
                    arrow: bool = True) -> DataFrame:
@@ -74,24 +70,24 @@ def combine_by_key(df: DataFrame, key: str, value: str,
     Combiners cross the shuffle pickled. Null keys form one group.
     """
     ship_package(df.sparkSession)
+    key_type = to_arrow_type(df.schema[key].dataType)
     partial_schema = T.StructType([
         T.StructField("_key", df.schema[key].dataType),
         T.StructField("_bucket", T.IntegerType()),
         T.StructField("_comb", T.BinaryType()),
     ])
 
-    def fold_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         bucket = TaskContext.get().partitionId() % fan_in
         combiners: dict = {}
-        null_key = object()
-        for frame in frames:
-            for k, v in zip(frame[key].tolist(), frame[value].tolist()):
-                k = null_key if k is None or (isinstance(k, float) and pd.isna(k)) else k
-                v = None if (isinstance(v, float) and pd.isna(v)) else v
+        for batch in batches:  # Arrow keeps integers with nulls as integers
+            for k, v in zip(batch[key].to_pylist(), batch[value].to_pylist()):
                 combiners[k] = add(combiners[k], v) if k in combiners else create(v)
-        rows = [(None if k is null_key else k, bucket, pickle.dumps(c)) for k, c in combiners.items()]
-        yield pd.DataFrame(rows, columns=["_key", "_bucket", "_comb"])
+        if combiners:
+            yield pa.record_batch([pa.array(list(combiners), key_type), pa.array([bucket] * len(combiners), pa.int32()),
+                                   pa.array([pickle.dumps(c) for c in combiners.values()], pa.binary())],
+                                  ["_key", "_bucket", "_comb"])
 
     def merge_group(frame: pd.DataFrame) -> pd.DataFrame:
         combs = [pickle.loads(b) for b in frame["_comb"]]
@@ -101,7 +97,7 @@ def combine_by_key(df: DataFrame, key: str, value: str,
         return pd.DataFrame([(frame["_key"].iloc[0], 0, pickle.dumps(total))],
                             columns=["_key", "_bucket", "_comb"])
 
-    partial = df.select(key, value).mapInPandas(fold_partition, partial_schema)
+    partial = df.select(key, value).mapInArrow(fold_partition, partial_schema)
     merged = partial.groupBy("_key", "_bucket").applyInPandas(merge_group, partial_schema)
     final = merged.groupBy("_key").applyInPandas(merge_group, partial_schema)
     decode = F.udf(lambda b: finish(pickle.loads(b)), result_type, useArrow=True)

@@ -146,7 +146,7 @@ def partition_profile(spark: SparkSession, tables_dir: str, n: int = 16) -> Data
 
 # Reference SQL (DuckDB) over the archive_lines table, stating the scan rules independently of
 # Spark's JSON reader: a line is kept when it (or its prefix up to the last '}') is valid JSON
-# and an object, and its serverTimestamp is absent, null, a JSON integer or integer text.
+# and an object, and its serverTimestamp is absent, a JSON integer or integer text.
 ARCHIVE_PARSE_SQL = r"""
 WITH src AS (
   SELECT file_path, line_no, value,
@@ -158,7 +158,7 @@ typed AS (
   SELECT *, json_type(j, '$.serverTimestamp') AS ts_type FROM src),
 flagged AS (
   SELECT *, coalesce(j IS NOT NULL AND json_type(j) = 'OBJECT'
-    AND (ts_type IS NULL OR ts_type = 'NULL' OR ts_type IN ('BIGINT', 'UBIGINT')
+    AND (ts_type IS NULL OR ts_type IN ('BIGINT', 'UBIGINT')
          OR (ts_type = 'VARCHAR'
              AND TRY_CAST(json_extract_string(j, '$.serverTimestamp') AS BIGINT) IS NOT NULL)), false) AS ok
   FROM typed)

@@ -23,6 +23,11 @@ def publish_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.read_store(spark, store)
 
 
+def totals_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The totals document of the whole archive, as ``doc_key, body``."""
+    return statistics.totals_document(total_counts(spark, tables_dir))
+
+
 def publish_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A store copy after replacing ``meta`` with the top genre counter."""
     work = run_dir(spark, "publish-counter")
@@ -53,6 +58,7 @@ def refresh_totals(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataF
     work = run_dir(spark, "refresh-totals")
     store = seeded_store(spark, tables_dir, work)
     lines = tables.load(spark, tables_dir, "archive_lines")
-    for _ in range(runs):
-        refresh_once(spark, lines, store, work)
+    done = [refresh_once(spark, lines, store, work) for _ in range(runs)]
+    if not done[-1]:
+        raise RuntimeError("the last refresh of the totals failed; see the log")
     return documents.read_store(spark, store)

@@ -27,10 +27,6 @@ def _decoded(spark: SparkSession, tables_dir: str, distinct: bool = False) -> Da
     return events.decode_messages(raw)
 
 
-def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    envelopes = _decoded(spark, tables_dir, distinct=True).where(F.col("reason").isNull())
-    return events.flatten_events(envelopes)
-
 
 def _per_event(spark: SparkSession, tables_dir: str, **columns: Column) -> DataFrame:
     """Columns computed from each flattened event, one row per distinct event position.
@@ -40,7 +36,7 @@ def _per_event(spark: SparkSession, tables_dir: str, **columns: Column) -> DataF
     envelopes = _decoded(spark, tables_dir).where(F.col("reason").isNull())
     flat = events.flatten_events(envelopes)
     out = flat.select(*events.EVENT_KEY, *[c.alias(n) for n, c in columns.items()])
-    return out.dropDuplicates(events.EVENT_KEY)
+    return out.distinct()
 
 
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +68,7 @@ def flatten_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_events(spark: SparkSession, tables_dir: str, clock: int | None = None) -> DataFrame:
     """The 16-column flat event of every event; the clock is one value per run."""
     flat = events.flatten_events(_decoded(spark, tables_dir).where(F.col("reason").isNull()))
-    return events.project_events(flat, clock).dropDuplicates(events.EVENT_KEY)
+    return events.project_events(flat, clock).distinct()
 
 
 def product_views(spark: SparkSession, tables_dir: str, clock: int | None = None) -> DataFrame:
@@ -229,5 +225,5 @@ def message_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     position, for watching the feed's quality."""
     decoded = (_decoded(spark, tables_dir).where(F.col("reason").isNotNull())
                .select("kafka_partition", "kafka_offset", "record_ts", "reason").distinct())
-    day = time.utc_format("record_ts", "yyyy-MM-dd").alias("day")
+    day = F.left(time.utc_text("record_ts"), F.lit(10)).alias("day")
     return decoded.groupBy(day, "reason").agg(F.count(F.lit(1)).alias("n_messages"))

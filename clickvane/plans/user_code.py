@@ -79,12 +79,22 @@ def _sorted_nulls_first(values: list) -> list:
     return sorted(values, key=lambda v: (v is not None, v if v is not None else ""))
 
 
+def _appended(values: list, value) -> list:
+    values.append(value)  # in place: copying the list each time costs a hot key quadratic time
+    return values
+
+
+def _extended(values: list, more: list) -> list:
+    values.extend(more)
+    return values
+
+
 def combine_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value lists per key built with create/add/merge functions, sorted, with their length."""
     pairs = tables.load(spark, tables_dir, "attribute_pairs")
     combined = udx.combine_by_key(
         pairs, "attr_key", "attr_value",
-        create=lambda v: [v], add=lambda acc, v: acc + [v], merge=lambda a, b: a + b,
+        create=lambda v: [v], add=_appended, merge=_extended,
         finish=_sorted_nulls_first, result_type=T.ArrayType(T.StringType()))
     return combined.select("attr_key", F.col("_result").alias("attr_values"),
                            F.size("_result").cast("bigint").alias("n_values"))

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from clickvane.functions.json import render_json
-from clickvane.functions.time import ROLL_LABEL_FORMAT, ROLL_PERIOD_SECONDS, floor_ms, utc_format
+from clickvane.functions.time import ROLL_PERIOD_SECONDS, roll_label
 from clickvane.schemas import FLAT_EVENT_COLUMNS
 
 
 def archive_rows(events: DataFrame, roll_seconds: int = ROLL_PERIOD_SECONDS) -> DataFrame:
     """``roll, value`` rows: the roll label of each event's clock and its JSON line."""
-    label = utc_format(floor_ms(F.col("serverTimestamp"), roll_seconds), ROLL_LABEL_FORMAT)
+    label = roll_label(F.timestamp_millis("serverTimestamp"), roll_seconds)
     return events.select(label.alias("roll"), render_json(FLAT_EVENT_COLUMNS).alias("value"))
 
 

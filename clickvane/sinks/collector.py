@@ -36,6 +36,8 @@ class PartitionFileCollector:
         for row in rows:
             for c in self.columns:
                 data[c].append(row[c])
+        if not data[self.columns[0]]:
+            return  # a file without rows would have columns without types
         filesystem, base = self._fs()
         filesystem.create_dir(base, recursive=True)
         tmp = f"{base}/.part-{part:05d}-{attempt}.tmp"

@@ -22,4 +22,4 @@ def single_file_json(spark: SparkSession, lines: DataFrame, out: str) -> DataFra
     files = list_data_files(spark, out)
     if len(files) != 1:
         raise RuntimeError(f"expected one data file in {out}, found {len(files)}")
-    return spark.read.text(out).withColumnRenamed("value", lines.columns[0])
+    return spark.read.text(out, lineSep="\n").withColumnRenamed("value", lines.columns[0])

@@ -15,7 +15,8 @@ PARSED = "_event"
 
 
 def _parse(value: Column) -> Column:
-    return F.from_json(value, ARCHIVE_LINE_TEXT, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(value, ARCHIVE_LINE_TEXT, {
+        "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def _staged(lines: DataFrame, value: str) -> DataFrame:
@@ -27,7 +28,9 @@ def _staged(lines: DataFrame, value: str) -> DataFrame:
     parsed = lines.select("*", F.explode(F.array(_parse(F.col(value)))).alias(PARSED))
     ev = F.col(PARSED)
     ts_text = ev["serverTimestamp"]
-    ok = ev.isNotNull() & ev[CORRUPT].isNull() & (ts_text.isNull() | ts_text.try_cast("bigint").isNotNull())
+    # Parsing reads an absent and a null field alike; only the keys tell them apart.
+    absent = ts_text.isNull() & ~F.coalesce(F.array_contains(F.json_object_keys(value), "serverTimestamp"), F.lit(False))
+    ok = ev.isNotNull() & ev[CORRUPT].isNull() & (absent | ts_text.try_cast("bigint").isNotNull())
     return parsed.select("*", ok.alias("ok"))
 
 
@@ -71,7 +74,7 @@ def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
     Returns ``file_path, value``. A missing root raises, so that a mistyped path cannot look
     like an empty archive; an existing empty root gives no rows.
     """
-    return (spark.read.option("recursiveFileLookup", "true").text(root)
+    return (spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n")
             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
 
 

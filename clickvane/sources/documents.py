@@ -40,10 +40,12 @@ def upsert(documents: DataFrame, path: str) -> None:
 def document_entries(store: DataFrame, doc_key: str = "meta") -> DataFrame:
     """The entries of a keyed count document as ``eventId, eventName, count`` rows.
 
-    No row when the document is absent or its body is not a JSON object.
+    No row when the document is absent or its body is not a JSON object. A member that is not an
+    object is an entry with null fields.
     """
-    body = F.from_json(F.col("body"), T.MapType(T.StringType(), ENTRY))
+    body = F.from_json(F.col("body"), T.MapType(T.StringType(), T.StringType()))
     return (store.where(F.col("doc_key") == doc_key)
-            .select(F.explode(body).alias("eventId", "entry"))
+            .select(F.explode(body).alias("eventId", "text"))
+            .select("eventId", F.from_json("text", ENTRY).alias("entry"))
             .select("eventId", F.col("entry.eventName").alias("eventName"),
                     F.col("entry.count").alias("count")))

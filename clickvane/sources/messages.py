@@ -30,12 +30,12 @@ def kafka_stream(spark: SparkSession, brokers: str, topic: str,
                  starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
                  options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to one topic. A new query starts at ``starting_offsets``; a restarted one
-    resumes from the offsets recorded in its checkpoint."""
+    resumes from the offsets recorded in its checkpoint. Records that the log no longer has stop
+    the job, unless ``options`` sets ``failOnDataLoss`` to false."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in (options or {}).items():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 def text_scan(spark: SparkSession, path_or_glob: str) -> DataFrame:
     """Lines of every file matching a path or glob, on any Hadoop file system, as ``value``.
 
-    Empty lines are kept and line endings removed; nothing else changes. A glob whose root
+    Lines end at a line feed, which is removed; nothing else changes, and empty lines are kept. A glob whose root
     does not exist raises.
     """
-    return spark.read.text(path_or_glob)
+    return spark.read.text(path_or_glob, lineSep="\n")

@@ -2,14 +2,13 @@
 
 Each micro-batch runs inside ``foreachBatch``:
 
-1. messages are decoded once and persisted for the batch;
-2. copies of a record within the batch collapse to one after projection, on the small reject
-   and view rows rather than the raw payloads (log positions are exact under the query's
-   checkpoint, so a position is not read again by a later batch);
-3. rejects and product views are written first, under folders named by the batch, with
-   dynamic partition overwrite, so a replayed batch rewrites its own output;
-4. counts per 10-second record-time window and genre are written, then the latest window's
-   ``meta`` document is upserted; a batch with nothing to publish leaves it unchanged.
+1. records whose log position an earlier batch took are left out, whatever was delivered again
+   after a restart; copies within the batch collapse after projection, on the small view rows;
+2. rejects and product views are written under folders named by the batch, with dynamic partition
+   overwrite, so a replayed batch rewrites its own output;
+3. counts per 10-second record-time window and genre are written by hour, and the newest window
+   that has ended is published as the ``meta`` document, counted over all batches so far. Late
+   records correct their own window; they never bring an older window back.
 
 The clock column is added in the streaming plan, where ``current_timestamp`` is the batch's
 recorded time: a replayed batch gets the same clock and so the same roll folder.
@@ -22,13 +21,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickvane.functions.time import floor_time, wall_clock_ms
+from clickvane.functions.time import floor_time, roll_label, wall_clock_ms
 from clickvane.operators import events, statistics
+from clickvane.session import hadoop_fs, path_exists, run_dir
 from clickvane.sinks import archive as archive_sink
 from clickvane.sources import documents, messages
 
 CLOCK = "_clock"
 BATCH_SECONDS = 10
+# Log positions are kept in folders of this many offsets; a batch reads only those it touches.
+POSITION_BLOCK = 1_000_000
+POSITION = "kafka_offset bigint, kafka_partition int, block bigint, batch string"
+COUNTS = "window_start timestamp, genreId string, genre string, cnt bigint, hour string, batch string"
 
 
 @dataclass
@@ -40,6 +44,11 @@ class LiveOutputs:
     counts: str | None = None
     store: str | None = None
 
+    @property
+    def positions(self) -> str:
+        """Where the log positions taken so far are kept: beside the archive that holds them."""
+        return f"{self.archive.rstrip('/')}-positions"
+
 
 def checkpoint_tag(checkpoint: str) -> str:
     """A short stable name for a checkpoint, used in batch folder names so that a query
@@ -54,9 +63,43 @@ def write_rejects(decoded: DataFrame, root: str, batch: str) -> None:
      .partitionBy("batch").parquet(root))
 
 
+def take_new(batch_df: DataFrame, root: str, batch: str) -> DataFrame:
+    """The records whose positions no other batch has taken; they are recorded under ``batch``."""
+    spark = batch_df.sparkSession
+    block = F.floor(F.col("kafka_offset") / POSITION_BLOCK).cast("bigint")
+    touched = batch_df.select("kafka_partition", block.alias("block")).distinct().collect()
+    folders = [f"{root}/kafka_partition={p}/block={b}" for p, b in touched]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if folders:
+        taken = spark.read.schema(POSITION).option("basePath", root).parquet(*folders)
+        taken = taken.where(F.col("batch") != batch).select("kafka_partition", "kafka_offset")
+        batch_df = batch_df.join(taken, ["kafka_partition", "kafka_offset"], "left_anti")
+    (batch_df.select("kafka_offset", "kafka_partition", block.alias("block"), F.lit(batch).alias("batch"))
+     .distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("kafka_partition", "block", "batch").parquet(root))
+    return batch_df
+
+
+def publish_newest(spark: SparkSession, counts_root: str, store: str, clock: int, seconds: int) -> None:
+    """Publish the newest window that ended by ``clock`` (epoch milliseconds), if there is any."""
+    fs, root = hadoop_fs(spark, counts_root)
+    hours = sorted((s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()), reverse=True)
+    for hour in hours:  # the first one, unless its windows are still open
+        counts = spark.read.schema(COUNTS).option("basePath", counts_root).parquet(f"{counts_root}/{hour}")
+        ended = counts.where(F.unix_millis("window_start") + seconds * 1000 <= clock)
+        newest = ended.agg(F.max(F.unix_micros("window_start"))).first()[0]
+        if newest is not None:
+            current = (ended.where(F.unix_micros("window_start") == newest).groupBy(*statistics.GROUP)
+                       .agg(F.sum("cnt").alias("cnt")))
+            documents.upsert(statistics.increment_document(current), store)
+            return
+
+
 def process_batch(batch_df: DataFrame, batch: str, out: LiveOutputs,
                   seconds: int = BATCH_SECONDS, count: bool = True) -> None:
     """Archive, count and publish one micro-batch of raw messages (with a clock column)."""
+    spark = batch_df.sparkSession
+    batch_df = take_new(batch_df, out.positions, batch)
     decoded = events.decode_messages(batch_df, carry=("record_ts", CLOCK)).persist()
     try:
         write_rejects(decoded, out.rejects, batch)
@@ -69,17 +112,13 @@ def process_batch(batch_df: DataFrame, batch: str, out: LiveOutputs,
                                 *statistics.GROUP)
         counts = statistics.drop_missing_keys(
             statistics.genre_counts(windowed, by=("window_start",)))
-        (counts.select("window_start", "genreId", "genre", "cnt", F.lit(batch).alias("batch"))
+        hour = F.left(roll_label("window_start", 3600), F.lit(10))
+        (counts.select("window_start", "genreId", "genre", "cnt", hour.alias("hour"), F.lit(batch).alias("batch"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(out.counts))
-        if out.store:
-            spark = batch_df.sparkSession
-            written = spark.read.parquet(out.counts).where(F.col("batch") == batch)
-            entries = statistics.increment_entries(written, by=("window_start",))
-            bodies = statistics.increment_body(entries, by=("window_start",))
-            latest = bodies.orderBy(F.col("window_start").desc()).limit(1)
-            documents.upsert(latest.select(F.lit(statistics.INCREMENT_KEY).alias("doc_key"),
-                                           "body"), out.store)
+         .partitionBy("hour", "batch").parquet(out.counts))
+        clock = decoded.agg(F.max(CLOCK)).first()[0]
+        if out.store and clock is not None:
+            publish_newest(spark, out.counts, out.store, clock, seconds)
     finally:
         decoded.unpersist()
 
@@ -106,7 +145,7 @@ def start_live_job(source: DataFrame, out: LiveOutputs, trigger: dict | None = N
 def window_totals(spark: SparkSession, counts_root: str) -> DataFrame:
     """Counts per window and pair over all micro-batches; a window split across batches by
     late records is summed back together."""
-    counts = spark.read.parquet(counts_root)
+    counts = spark.read.schema(COUNTS).parquet(counts_root)
     return (counts.groupBy("window_start", "genreId", "genre")
             .agg(F.sum("cnt").cast("bigint").alias("cnt")))
 
@@ -133,4 +172,5 @@ def start_refresh_loop(spark: SparkSession, refresh, period: str = "10 minutes")
     """
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     return (ticks.writeStream.foreachBatch(lambda _df, _id: refresh())
+            .option("checkpointLocation", run_dir(spark, "refresh-loop"))
             .trigger(processingTime=period).start())

@@ -99,3 +99,30 @@ def test_replayed_batch_overwrites_its_own_archive(spark, scratch):
 def test_totals_job_fails_on_missing_root(spark, scratch):
     with pytest.raises(Exception):
         full_genre_totals_job(spark, f"{scratch}/does-not-exist", f"{scratch}/store", f"{scratch}/w")
+
+
+def _feed(spark, folder, rows):
+    """Made-up product views, one per ``(offset, seconds after T0, genre id or None)``."""
+    def body(genre):
+        return json.dumps({"events": [{"properties": {"core:productView": "1", "genreId": genre}}] if genre else []})
+    data = [(0, o, "web_tracking", None, bytearray(body(g).encode()), T0 + dt.timedelta(seconds=s)) for o, s, g in rows]
+    spark.createDataFrame(data, SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_windows_quiet_batches_and_late_copies(spark, scratch):
+    out = jobs.LiveOutputs(archive=f"{scratch}/archive", rejects=f"{scratch}/rejects", counts=f"{scratch}/counts",
+                           checkpoint=f"{scratch}/checkpoint", store=f"{scratch}/store")
+    documents.upsert(spark.createDataFrame([("other", "{}")], "doc_key string, body string"), out.store)
+    batches = [
+        ([(0, 1, None)], None),                                  # a first batch without views
+        ([(1, 21, "a"), (2, 22, "a")], {"a": "2"}),
+        ([(3, 23, "a"), (1, 21, "a")], {"a": "3"}),              # the rest of the window, and a copy
+        ([(4, 2, "b")], {"a": "3"}),                             # late records only
+    ]
+    for rows, expected in batches:
+        _feed(spark, f"{scratch}/source", rows)
+        jobs.start_live_job(messages.file_stream(spark, f"{scratch}/source"), out, {"availableNow": True}).awaitTermination()
+        found = documents.read_store(spark, out.store).where("doc_key = 'meta'").collect()
+        counts = {k: v["count"] for k, v in json.loads(found[0]["body"]).items()} if found else None
+        assert counts == expected
+    assert archive.read_archive_files(spark, out.archive).count() == 4
