@@ -31,8 +31,8 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` (``doc_id``, ``quality`` 0 or 1) is learnt from only where ``held_out`` is false; null
     labels are ignored. Scores are probabilities of quality 1, and ``kept`` means 0.5 or more. Null
-    texts count as empty, and null metadata are values of their own. Without labels of both classes
-    every score is 1. Repeated rows get equal scores. Other columns are ignored.
+    texts count as empty, and null metadata are values of their own. Where too
+    few documents of both classes are labelled every score is 1. Repeated rows get equal scores. Other columns are ignored.
     """
     meta = [F.pmod(F.xxhash64(F.lit(c), c, F.col(c).isNull()), F.lit(1 << META_BITS)).cast("int")
             for c in ("source", "lang")]
@@ -41,13 +41,14 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                        held_out().alias("held_out"))
     known = label_sample(labels.where("quality IN (0, 1)"), MOST_LABELS, "quality").toArrow()
     truth = dict(zip(known["doc_id"].to_pylist(), known["quality"].to_pylist()))
-    if len(set(truth.values())) < 2:
-        one = [F.lit(1.0).alias(c) for c in ("text_score", "meta_score", "score")]
-        return docs.select("doc_id", "held_out", *one, F.lit(True).alias("kept"))
     ids = {r[0] for r in label_sample(docs, MOST_UNLABELLED).collect()} | truth.keys()
     sample = _features(docs, np.array(sorted(ids))).toArrow()
-    views = [_rows(sample["text"]), _one_hot(sample["meta"].to_pylist())]
     known = np.array([truth.get(i, -1) for i in sample["doc_id"].to_pylist()])
+    labelled = known[known >= 0]
+    if len(set(labelled[::5])) < 2 or len(set(np.delete(labelled, np.s_[::5]))) < 2:
+        one = [F.lit(1.0).alias(c) for c in ("text_score", "meta_score", "score")]
+        return docs.select("doc_id", "held_out", *one, F.lit(True).alias("kept"))
+    views = [_rows(sample["text"]), _one_hot(sample["meta"].to_pylist())]
     return _scored(docs, *co_train(views, known))
 
 

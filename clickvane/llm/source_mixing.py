@@ -85,8 +85,8 @@ def plan_mix(docs: DataFrame, size: str, weights: tuple[float, ...], share: floa
     plan = stored(_with_quotas(sources, shards, seed), "mix-plan")
 
     joined = _on_source(rows, plan).withColumn("_block", _block())
-    copies = F.col("copies") + F.when((F.col("_block") < F.col("last")) | F.array_contains("picks", F.col("_number")),
-                                      1).otherwise(0)
+    more = (F.col("_block") < F.col("last")) | F.array_contains("picks", F.col("_number"))
+    copies = F.col("copies") + F.when((F.col("rest") > 0) & more, 1).otherwise(0)
     # A unit is one copy of one block; an affine map permutes the units of a source.
     unit = lambda copy: F.pmod(F.col("stride") * (copy * F.col("blocks") + F.col("_block")), F.col("units"))
     shard = lambda copy: F.size(F.filter("ends", lambda end: end <= unit(copy)))

@@ -1,0 +1,150 @@
+"""The text operators against brute force, on small rows made up here, odd ones included."""
+
+import hashlib
+import re
+import zlib
+
+import numpy as np
+import pytest
+
+from clickvane.llm.exact_duplicates import chunk_ends, exact_duplicates
+from clickvane.llm.language_id import identify_language
+from clickvane.llm.ngram_jaccard import near_duplicates
+from clickvane.llm.quality import quality
+from clickvane.llm.repeated_passages import remove_repeated_passages
+from clickvane.llm.sequence_packing import pack_documents
+from clickvane.llm.source_mixing import mix_documents, plan_mix, source_targets, splitting_tree
+from clickvane.llm.toxicity import toxicity
+from clickvane.llm.vector_join import near_vectors
+
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+SCHEMA = "doc_id bigint, text string, lang string, source string, component bigint, n bigint"
+
+
+def _texts():
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(400)]
+    base = [" ".join(rng.choice(words, 120)) for _ in range(6)]
+    near = [" ".join(w if rng.random() > 0.02 else "Edit" for w in base[0].split()) for _ in range(25)]
+    passage = " ".join(rng.choice(words, 50))
+    shared = [f"{b}\n{passage} {b[:40]}" for b in base[2:5]]
+    odd = [None, "", " \t\n", "one two", "ONE two", "a b c\x1cd", "same " * 90, base[1], base[1], base[1] + " ", "x" * 200_000]
+    return base + near + shared + odd
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    rows = [(i, t, None if i % 7 == 0 else "xx", None if i % 5 == 0 else f"s{i % 3}", 1, 2) for i, t in enumerate(_texts())]
+    return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def test_near_duplicates(docs, empty):
+    texts = _texts()
+    sets = []
+    for t in texts:
+        w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+        sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    component = list(range(len(texts)))
+    for _ in texts:
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if x and 100 * len(x & y) >= 75 * len(x | y):
+                    component[a] = component[b] = min(component[a], component[b])
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(docs).collect()}
+    assert found == {i: (len(s), component[i]) for i, s in enumerate(sets)}
+    assert near_duplicates(empty).count() == 0
+
+
+def test_repeated_passages(docs, empty):
+    words = [WORD.findall(t or "") for t in _texts()]
+    starts = {}
+    for d, w in enumerate(words):
+        for i in range(len(w) - 34):
+            starts.setdefault(tuple(w[i:i + 35]), []).append((d, i))
+    gone = {(d, i + k) for places in starts.values() if len(places) > 1 for d, i in places for k in range(35)}
+    expected = {d: (len(w), " ".join(x for i, x in enumerate(w) if (d, i) not in gone)) for d, w in enumerate(words)}
+    found = {r["doc_id"]: (r["n_words"], r["kept_text"]) for r in remove_repeated_passages(docs).collect()}
+    assert found == expected
+    assert remove_repeated_passages(empty).count() == 0
+
+
+def test_exact_duplicates(docs, empty):
+    groups = {}
+    for i, t in enumerate(_texts()):
+        groups.setdefault(t or "", []).append(i)
+    expected = {i: (max(g), len(g), i == max(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g}
+    assert {r[0]: tuple(r[1:]) for r in exact_duplicates(docs).collect()} == expected
+    assert exact_duplicates(empty).count() == 0
+    data = np.random.default_rng(1).bytes(300_000)
+    ends = chunk_ends(data)
+    assert ends[-1] == len(data) and 10 < len(ends) and ends == sorted(set(ends))
+    assert {e - 7 for e in chunk_ends(b"shifted" + data)} & set(ends[5:-1])
+
+
+def test_near_vectors(spark):
+    rng = np.random.default_rng(5)
+    v = np.repeat(rng.normal(size=(20, 8)), 4, 0) + rng.normal(size=(80, 8)) * 0.15
+    rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(80, None), (81, [0.0] * 8), (82, [float("nan")] * 8),
+                                                         (83, [None] * 8), (84, [1.0, 2.0]), (85, v[0].tolist()), (86, [])]
+    full = np.concatenate([v, v[:1]])
+    unit = full / np.linalg.norm(full, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    ids = np.array([*range(80), 85])
+    found = {r["vec_id"]: r for r in near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+    assert [found[i]["n_links"] for i in ids] == (linked.sum(1) - 1).tolist()
+    for a, b in zip(*np.nonzero(linked)):
+        assert found[ids[a]]["component_id"] == found[ids[b]]["component_id"]
+    assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (80, 81, 82, 83, 84, 86))
+
+
+def test_mix(docs, empty):
+    assert source_targets(np.array([10.0, 10, 0]), np.array([3.0, 1, 1]), 1.5, 2.0).tolist() == [20, 10, 0]
+    quotas = splitting_tree(np.array([40, 7, 0]), 5, np.random.default_rng(0))
+    assert quotas.sum(0).tolist() == [40, 7, 0] and np.ptp(quotas.sum(1)) <= 2
+    size = "coalesce(length(text), 0)"
+    plan = plan_mix(docs, size, (3.0, 1.0, 2.0), share=1.5).toPandas()
+    assert len(plan) == len(_texts()) and plan.shards.map(len).max() <= 2
+    assert mix_documents(docs, size, (3.0, 1.0, 2.0), share=1.5).count() == plan.shards.map(len).sum()
+    assert plan_mix(empty, size, (1.0,)).count() == 0
+
+
+def test_packing(docs, empty):
+    found = pack_documents(docs, "coalesce(length(text), 0) + 1").toPandas()
+    assert found.groupby("doc_id")["size"].sum().to_dict() == {i: len(t or "") + 1 for i, t in enumerate(_texts())}
+    found = found.sort_values(["sequence", "position"])
+    ends = found.groupby("sequence")["size"].cumsum()
+    assert (ends - found["size"] == found.position).all() and (ends <= found.length).all()
+    assert pack_documents(empty, "1").count() == 0
+
+
+def test_classifiers(spark, empty):
+    rng = np.random.default_rng(9)
+    rows, labels = [], []
+    for i in range(600):
+        lang, bad, low = i % 2, rng.random() < 0.3, rng.random() < 0.4
+        words = rng.choice(["the", "house", "with", "green"] if lang else ["das", "haus", "und", "gruen"], 40).tolist()
+        if bad:  # a made-up insult
+            words[5:5] = words[20:20] = ["zorkhead"]
+        text = " ".join(words).upper() + "!!" if low else " ".join(words)
+        rows.append((i, text, "en" if lang else "de", f"s{int(low)}", 0, 0))
+        labels.append((i, int(bad), int(not low)))
+    rows += [(600, None, None, None, 0, 0), (601, "", "en", None, 0, 0), (602, "123 !", "de", "s0", 0, 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([*labels, (600, None, None)], "doc_id bigint, toxic int, quality int")
+    test = [i for i in range(600) if zlib.crc32(str(i).encode()) % 3 == 1]
+
+    langs = {r["doc_id"]: r for r in identify_language(docs).collect()}
+    assert np.mean([langs[i]["lang_pred"] == rows[i][2] for i in test]) > 0.98
+    assert [langs[i]["lang_pred"] for i in (600, 601, 602)] == ["und"] * 3
+    toxic = {r["doc_id"]: r for r in toxicity(docs, labels).collect()}
+    assert all(toxic[i]["held_out"] for i in test) and len(toxic) == 603
+    assert np.mean([toxic[i]["predicted"] == ("zorkhead" in rows[i][1].lower()) for i in test]) > 0.95
+    good = {r["doc_id"]: r for r in quality(docs, labels).collect()}
+    assert np.mean([good[i]["kept"] == rows[i][1].islower() for i in test]) > 0.95
+    for result in (identify_language(empty), toxicity(empty, labels), quality(empty, labels)):
+        assert result.count() == 0
