@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickvane.plans import archive, pairs, persons, tokens, tracking, user_code
+from clickvane.plans import archive, pairs, persons, tokens, tracking, user_code, visitors
 from conftest import data_dir
 from oracle import duck, duck_rows, spark_rows
 
@@ -50,6 +50,9 @@ CASES = {
     "number_casts": (persons.number_casts, persons.NUMBER_CASTS_SQL),
     "format_records": (persons.format_records, persons.FORMAT_RECORDS_SQL),
     "map_rows": (user_code.map_rows, persons.MAP_ROWS_SQL),
+    "visitor_sessions": (visitors.visitor_sessions, visitors.VISITOR_SESSIONS_SQL),
+    "genre_audience": (visitors.genre_audience, visitors.GENRE_AUDIENCE_SQL),
+    "genre_coviews": (visitors.genre_coviews, visitors.GENRE_COVIEWS_SQL),
 }
 
 
@@ -61,8 +64,8 @@ def test_matches_reference_sql(spark, name, folder):
     assert spark_rows(fn(spark, tables_dir)) == duck_rows(duck(tables_dir), sql)
 
 
-@pytest.mark.parametrize("name", ["total_counts", "archive_rejects", "word_count", "cogroup",
-                                  "enrich_lookup", "collect_by_key"])
+@pytest.mark.parametrize("name", ["total_counts", "archive_rejects", "word_count", "cogroup", "enrich_lookup",
+                                  "collect_by_key", "visitor_sessions", "genre_audience", "genre_coviews"])
 def test_matches_reference_sql_sf001(spark, name):
     fn, sql = CASES[name]
     tables_dir = data_dir("sf0.01")
