@@ -3,11 +3,13 @@
     python -m clickvane.cli live --brokers HOST:9092 --topic web_tracking \\
         --archive PATH --rejects PATH --counts PATH --store PATH --checkpoint PATH
     python -m clickvane.cli totals --archive PATH --store PATH [--period "10 minutes"]
+        [--partials PATH]
 
 ``live`` reads the topic (or, with ``--files``, a folder of message files), archives product
 views, and republishes the ``meta`` document every batch. ``totals`` recounts the whole
 archive at start and then once per period, publishing ``REAL_TOTAL_COUNT``; a failed run is
-logged and the next one still happens. Every endpoint and path is a parameter.
+logged and the next one still happens. With ``--partials``, counts per archive roll are stored there,
+and a run reads only rolls that changed. Every endpoint and path is a parameter.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import logging
 import uuid
 
 from clickvane.plans.archive import full_genre_totals_job
+from clickvane.plans.partials import refresh_totals
 from clickvane.session import build_session, shared_dir
 from clickvane.sources import messages
 from clickvane.streaming import jobs
@@ -41,15 +44,21 @@ def _totals(args) -> None:
     spark = build_session("clickvane-totals")
     work_root = f"{shared_dir(spark)}/clickvane/totals-{uuid.uuid4().hex[:12]}"
 
+    def publish() -> None:
+        if args.partials:
+            refresh_totals(spark, args.archive, args.partials, args.store)
+        else:
+            full_genre_totals_job(spark, args.archive, args.store, work_root)
+
     def refresh() -> None:
         try:
-            full_genre_totals_job(spark, args.archive, args.store, work_root)
+            publish()
             log.info("totals published")
         except Exception:
             log.exception("totals run failed; the previous document stays published")
 
     if args.once:
-        full_genre_totals_job(spark, args.archive, args.store, work_root)
+        publish()
         return
     jobs.start_refresh_loop(spark, refresh, args.period).awaitTermination()
 
@@ -77,6 +86,7 @@ def main(argv: list[str] | None = None) -> None:
     totals = sub.add_parser("totals", help="recount the archive and publish all-time totals")
     totals.add_argument("--archive", required=True)
     totals.add_argument("--store", required=True)
+    totals.add_argument("--partials", help="folder for counts per roll; only changed rolls are read")
     totals.add_argument("--period", default="10 minutes")
     totals.add_argument("--once", action="store_true")
     totals.set_defaults(run=_totals)

@@ -41,7 +41,7 @@ def update_partials(spark: SparkSession, archive_root: str, folder: str) -> Data
                      F.xxhash64("path", "length", "modificationTime").alias("mark")))  # contents stay unread
     # Listed once: a file that changes while it is counted must look changed to the next run.
     files = files.checkpoint()
-    rolls = files.groupBy("roll_label").agg(F.sum(F.shiftright("mark", 20)).alias("mark"))
+    rolls = files.groupBy("roll_label").agg(F.bit_xor("mark").alias("mark"))
 
     versions = _versions(spark, folder)
     complete = [v for v in versions if path_exists(spark, f"{folder}/{v}/_SUCCESS")]

@@ -68,8 +68,9 @@ def drop_blank_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.where(F.col(value).isNotNull() & (F.col(value) != ""))
 
 
-def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every file under ``root``, whatever its suffix or folder depth.
+def read_archive_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Every line of every file under ``root``, a folder or a list of files, whatever its suffix or
+    folder depth.
 
     Returns ``file_path, value``. A missing root raises, so that a mistyped path cannot look
     like an empty archive; an existing empty root gives no rows.

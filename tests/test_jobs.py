@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickvane import cli
 from clickvane.operators import statistics
-from clickvane.plans import archive as plans
+from clickvane.plans import archive as plans, partials
 from clickvane.sources import archive, documents
 from clickvane.streaming import jobs
 from conftest import data_dir
@@ -56,3 +56,29 @@ def test_batch_counts_sum_to_totals_for_any_batching(spark, batches, seed):
     summed = per_batch.groupBy("genreId", "genre").agg(F.sum("cnt").cast("bigint").alias("cnt"))
     total = plans.total_counts(spark, data_dir("sf0.001"))
     assert {tuple(r) for r in summed.collect()} == {tuple(r) for r in total.collect()}
+
+
+def test_partial_counts_follow_a_changing_archive(spark, scratch):
+    """Rolls are added, rewritten and emptied; only those that changed are read again."""
+    root, stored = f"{scratch}/archive", f"{scratch}/partials"
+
+    def write(roll, *genres):  # made-up views
+        lines = spark.createDataFrame([(json.dumps({"genreId": g, "genre": "x"}),) for g in genres], "value string")
+        lines.coalesce(1).write.mode("overwrite").text(f"{root}/roll={roll}")
+
+    def check():
+        totals = partials.refresh_totals(spark, root, stored, f"{scratch}/store")
+        expected = plans.totals_from_lines(archive.read_archive_files(spark, root))
+        assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, expected.collect()))
+
+    write("20261102000000", "a", "b", "null")
+    write("20261102000500", "null")
+    check()
+    check()  # nothing changed
+    write("20261102001000", "b", "")
+    write("20261102000000", "a", "a", "a")
+    check()
+    write("20261102001000")
+    check()
+    body = documents.read_store(spark, f"{scratch}/store").first()["body"]
+    assert json.loads(body) == {"totalEvents": [{"eventId": "a", "eventName": "x", "visitCount": "3"}]}
