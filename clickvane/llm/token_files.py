@@ -75,26 +75,32 @@ class WordEncoder:
             if words is None:
                 yield self.whole(text)
             else:
-                yield self.whole(words[0]) + b"".join([known[w] for w in words[1:]])
+                yield self.whole(words[0]) + b"".join(map(known.__getitem__, words[1:]))
 
     def _learn(self, words: set[str]) -> None:
-        split = {w: SPLIT.findall(" " + w) if _FAMILIAR.fullmatch(w) else [" " + w] for w in words}
+        plain = {w for w in words if w.isalpha()}
+        split = {w: SPLIT.findall(" " + w) if _FAMILIAR.fullmatch(w) else [" " + w] for w in words - plain}
         new = set().union(*split.values()) - self.pieces.keys()
-        plain = [p for p in new if p[0] == " " and p[1:].isalpha()]
-        for i in range(0, len(plain), 1000):
-            self._learn_plain(plain[i:i + 1000])
+        first = {p[1:] for p in new if p[0] == " " and p[1:].isalpha()}
+        self._learn_plain([*(plain | first) - self.words.keys()])
+        self.pieces.update([(" " + w, self.words[w]) for w in first])
         rest = [p for p in new if p not in self.pieces]
         for piece, code in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
             self.pieces[piece] = self._raw(code.ids)
         for word, pieces in split.items():
             self.words[word] = b"".join([self.pieces[p] for p in pieces])
 
-    def _learn_plain(self, pieces: list[str]) -> None:
-        """Many words in one call; their ids part where a token begins with a space."""
-        ids = np.array(self.tokenizer.encode("".join(pieces), add_special_tokens=False).ids, self.dtype)
-        starts = np.flatnonzero(self.spaced[ids])
-        if len(starts) == len(pieces):
-            self.pieces.update(zip(pieces, (x.tobytes() for x in np.split(ids, starts[1:]))))
+    def _learn_plain(self, words: list[str], at_once: int = 1000) -> None:
+        """Words of letters alone, many in one call; their ids part where a token begins with a space."""
+        for i in range(0, len(words), at_once):
+            some = words[i:i + at_once]
+            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, self.dtype)
+            cuts = [*(np.flatnonzero(self.spaced[ids]) * ids.itemsize).tolist(), ids.nbytes]
+            if len(cuts) == len(some) + 1:
+                raw = ids.tobytes()
+                self.words.update(zip(some, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
+            else:
+                self.words.update((w, self.whole(" " + w)) for w in some)
 
 
 _encoders: dict[str, WordEncoder] = {}
