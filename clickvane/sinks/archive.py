@@ -17,7 +17,9 @@ from clickvane.schemas import FLAT_EVENT_COLUMNS
 def archive_rows(events: DataFrame, roll_seconds: int = ROLL_PERIOD_SECONDS) -> DataFrame:
     """``roll, value`` rows: the roll label of each event's clock and its JSON line."""
     label = roll_label(F.timestamp_millis("serverTimestamp"), roll_seconds)
-    return events.select(label.alias("roll"), render_json(FLAT_EVENT_COLUMNS).alias("value"))
+    rows = events.select(label.alias("roll"), render_json(FLAT_EVENT_COLUMNS).alias("value"))
+    # Few tasks write into each roll, more only where a roll is large: adaptive execution splits it.
+    return events.sparkSession.sql("SELECT /*+ REBALANCE(roll) */ * FROM {rows}", rows=rows)
 
 
 def write_batch(events: DataFrame, root: str, batch: str,
