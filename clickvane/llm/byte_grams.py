@@ -47,6 +47,31 @@ def slots(codes: np.ndarray, bits: int, salt: int = 0) -> np.ndarray:
     return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).astype(np.int64)
 
 
+class GramTable:
+    """Values of exact n-grams, for many lookups at once; as large as its n-grams need."""
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray):
+        self._bits = len(codes).bit_length() + 1
+        place = slots(codes, self._bits)
+        order = np.argsort(place)
+        self._codes, self._values = codes[order], values[order]
+        self._first = np.searchsorted(place[order], np.arange((1 << self._bits) + 1)).astype(np.int32)
+
+    def get(self, codes: np.ndarray, missing: float | np.ndarray = 0.0) -> np.ndarray:
+        """The value of each n-gram, or ``missing`` where the table does not hold it."""
+        place = slots(codes, self._bits)
+        at, end = self._first[place], self._first[place + 1]
+        out = np.array(np.broadcast_to(missing, len(codes)), float)
+        left = np.flatnonzero(at < end)
+        while len(left):
+            found = self._codes[at[left]] == codes[left]
+            out[left[found]] = self._values[at[left[found]]]
+            left = left[~found]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return out
+
+
 def text_sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The sum of ``values`` over each text of a chunk (0 for an empty one)."""
     sums = np.add.reduceat(values, edges, axis=0)[::2]

@@ -5,10 +5,12 @@ from the four before it. Where a class has not seen an expression often enough,
 the same Kneser-Ney continuation counts, which come from all documents; rare expressions therefore
 say little about either class.
 
-A text's evidence is the largest difference between its toxic and ordinary log-likelihoods per
-byte over any passage of a few bytes. Averages over whole texts would let a long text hide an
-insult. A logistic curve, fitted on labelled texts that the models have not seen, turns this
-into a probability.
+A text's evidence is twofold. Its worst passage has the largest difference between toxic and
+ordinary log-likelihoods per byte over any few bytes, so that a long text cannot hide an insult.
+Its whole content counts as the sum of clearly toxic log-ratios of longer n-grams, divided by its
+length, so that expressions which each say little add up when they recur. These ratios compare how
+many texts of either class hold an n-gram: a text that repeats itself counts once. A logistic
+curve, fitted on labelled texts that the models have not seen, turns both into a probability.
 """
 
 from __future__ import annotations
@@ -20,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from clickvane.llm.byte_grams import grams, held_out, joined, label_sample, slots
+from clickvane.llm.byte_grams import GramTable, grams, held_out, joined, label_sample, slots, text_sums
 from clickvane.llm.common import map_arrow, stored
 from clickvane.session import ship_package
 
 ORDER = 5
 DISCOUNT = 0.75
 PASSAGE_BYTES = 10
+EXPRESSION_BYTES = 8
+CLEAR = 2.0  # the least log-ratio of an expression that counts
 TABLE_BITS = 22
 MOST_LABELS = 20_000  # of each class; the models' only bound
 THRESHOLD = 0.7
@@ -48,24 +52,27 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if not all(map(len, learnt)) or not all(map(len, tuning)):
         return docs.select("doc_id", held_out().alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     table = _table(_ratios(_gram_counts(docs, learnt)))
-    evidence = stored(_evidence(docs, table), "toxic-evidence")
+    evidence = stored(_evidence(docs, table, _expressions(docs, learnt)), "toxic-evidence")
     sample = evidence.where(F.col("doc_id").isin([int(i) for k in tuning for i in k[:2000]])).toArrow()
-    a, b = fit_curve(sample["evidence"].to_numpy(), np.isin(sample["doc_id"].to_numpy(), tuning[1]))
-    score = 1 / (1 + F.exp(-(F.col("evidence") * a + b)))
+    found = np.stack([sample["passage"].to_numpy(), sample["whole"].to_numpy()], 1)
+    a, b, c = fit_curve(found, np.isin(sample["doc_id"].to_numpy(), tuning[1]))
+    score = 1 / (1 + F.exp(-(F.col("passage") * a + F.col("whole") * b + c)))
     return evidence.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic curve, by Newton steps with a slight pull to 0."""
-    inputs, w = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
+def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
+    """The slope (one for each column of ``x``) and intercept of a logistic curve, by Newton steps
+    with a slight pull to 0."""
+    inputs = np.column_stack([x, np.ones(len(x))])
+    w = np.zeros(inputs.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(inputs @ w, -30, 30)))
         slope = inputs.T @ (p - y) + 0.01 * w
-        bend = (inputs * (p * (1 - p))[:, None]).T @ inputs + 0.01 * np.eye(2)
+        bend = (inputs * (p * (1 - p))[:, None]).T @ inputs + 0.01 * np.eye(len(w))
         step = np.linalg.solve(bend, slope)
         w = w - step * min(1, 2 / max(1e-9, np.abs(step).max()))
-    return float(w[0]), float(w[1])
+    return tuple(map(float, w))
 
 
 def _gram_counts(docs: DataFrame, learnt: list[np.ndarray]) -> DataFrame:
@@ -143,14 +150,49 @@ def _table(ratios: DataFrame) -> np.ndarray:
     return table
 
 
-def _evidence(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """``doc_id, evidence``: the largest mean ratio of any passage of a text, 0 at least."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)  # 16 MB, whatever the input
+def _expressions(docs: DataFrame, learnt: list[np.ndarray]) -> GramTable:
+    """The log-ratios of all n-grams that clearly more toxic than ordinary texts hold."""
+    def ratio(toxic, ordinary):
+        return np.log((toxic + 0.5) / (ordinary * len(learnt[1]) / len(learnt[0]) + 0.5))
+
+    least = int(np.ceil(0.5 * np.exp(CLEAR) - 0.5))  # fewer toxic texts are never clear
+    toxic = _texts_with(docs, learnt[1]).where(F.col("texts") >= least).toArrow()
+    codes, counts = toxic["gram"].to_numpy().view(np.uint64), toxic["texts"].to_numpy()
+    rivals = _texts_with(docs, learnt[0], GramTable(codes, np.ones(len(codes)))).toArrow()
+    rivals = GramTable(rivals["gram"].to_numpy().view(np.uint64), rivals["texts"].to_numpy())
+    ratios = ratio(counts, rivals.get(codes))
+    return GramTable(codes[ratios > CLEAR], ratios[ratios > CLEAR])
+
+
+def _texts_with(docs: DataFrame, ids: np.ndarray, among: GramTable | None = None) -> DataFrame:
+    """``gram, texts``: how many of the documents in ``ids`` hold each n-gram (of ``among``, if given)."""
+    shared = docs.sparkSession.sparkContext.broadcast((ids, among))
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, among = shared.value
+        batch = batch.filter(pa.array(np.isin(batch["doc_id"].to_numpy(zero_copy_only=False), ids)))
+        found = [np.zeros(0, np.uint64)]
+        for _, data, edges in joined(batch["text"].to_pylist(), EXPRESSION_BYTES - 1):
+            codes = grams(data, EXPRESSION_BYTES)
+            wanted = None if among is None else among.get(codes) > 0
+            for a, b in zip(edges[::2], edges[1::2]):
+                found.append(np.unique(codes[a:b] if wanted is None else codes[a:b][wanted[a:b]]))
+        codes, texts = np.unique(np.concatenate(found), return_counts=True)
+        return pa.record_batch([pa.array(codes.view(np.int64)), pa.array(texts)], ["gram", "texts"])
+
+    return map_arrow(docs, run, "gram bigint, texts bigint").groupBy("gram").agg(F.sum("texts").alias("texts"))
+
+
+def _evidence(docs: DataFrame, table: np.ndarray, expressions: GramTable) -> DataFrame:
+    """``doc_id, passage, whole``: the largest mean ratio of any passage of a text, 0 at least, and
+    the sum of its expressions' ratios per hundred bytes."""
+    shared = docs.sparkSession.sparkContext.broadcast((table, expressions))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out = []
+        table, expressions = shared.value
+        passages, wholes = [], []
         for _, data, edges in joined(batch["text"].to_pylist(), PASSAGE_BYTES):
-            ratio = shared.value[slots(grams(data, ORDER), TABLE_BITS)].astype(np.float64)
+            ratio = table[slots(grams(data, ORDER), TABLE_BITS)].astype(np.float64)
             inside = np.zeros(len(ratio) + 1, np.int8)
             inside[edges[::2]] += 1
             np.subtract.at(inside, edges[1::2], 1)
@@ -158,8 +200,11 @@ def _evidence(docs: DataFrame, table: np.ndarray) -> DataFrame:
             passage = np.convolve(ratio, np.full(PASSAGE_BYTES, 1 / PASSAGE_BYTES))[:len(ratio)]
             best = np.maximum.reduceat(passage, edges)[::2]
             best[edges[::2] == edges[1::2]] = 0
-            out.append(np.maximum(best, 0))
-        return pa.record_batch([batch["doc_id"], pa.array(np.concatenate(out))], ["doc_id", "evidence"])
+            passages.append(np.maximum(best, 0))
+            clear = expressions.get(grams(data, EXPRESSION_BYTES))
+            wholes.append(100 * text_sums(clear, edges) / np.maximum(1, edges[1::2] - edges[::2]))
+        return pa.record_batch([batch["doc_id"], pa.array(np.concatenate(passages)), pa.array(np.concatenate(wholes))],
+                               ["doc_id", "passage", "whole"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs, run, f"doc_id {kind}, evidence double")
+    return map_arrow(docs, run, f"doc_id {kind}, passage double, whole double")

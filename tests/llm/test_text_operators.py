@@ -148,3 +148,21 @@ def test_classifiers(spark, empty):
     assert np.mean([good[i]["kept"] == rows[i][1].islower() for i in test]) > 0.95
     for result in (identify_language(empty), toxicity(empty, labels), quality(empty, labels)):
         assert result.count() == 0
+
+
+def test_toxic_expressions_that_recur(spark):
+    """Long texts whose mildly telling words are toxic only by how often they recur."""
+    rng = np.random.default_rng(11)
+    parts = ["ta", "lo", "mi", "ren", "su", "ka", "vi", "do"]  # made-up words for the test
+    word = lambda: "".join(rng.choice(parts, rng.integers(1, 6)))
+    texts = []
+    for i in range(900):
+        words = [word() for _ in range(250)]
+        for at in rng.choice(250, 6 if i % 4 == 0 else int(rng.random() < 0.15), replace=False):
+            words[at] = "talomi" + word()
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(900)], "doc_id bigint, toxic int")
+    found = [r for r in toxicity(docs, labels).collect() if r["held_out"]]
+    assert np.mean([r["predicted"] for r in found if r["doc_id"] % 4 == 0]) > 0.8
+    assert np.mean([r["predicted"] for r in found if r["doc_id"] % 4]) < 0.05
