@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from clickvane.llm.byte_grams import GramTable, grams, held_out, joined, label_sample, slots, text_sums
+from clickvane.llm.byte_grams import GramTable, grams, held_out, joined, label_sample, text_sums
 from clickvane.llm.common import map_arrow, stored
 from clickvane.session import ship_package
 
@@ -31,7 +31,6 @@ DISCOUNT = 0.75
 PASSAGE_BYTES = 10
 EXPRESSION_BYTES = 8
 CLEAR = 2.0  # the least log-ratio of an expression that counts
-TABLE_BITS = 22
 MOST_LABELS = 20_000  # of each class; the models' only bound
 THRESHOLD = 0.7
 
@@ -51,8 +50,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     learnt, tuning = [k[np.arange(len(k)) % 5 > 0] for k in known], [k[::5] for k in known]
     if not all(map(len, learnt)) or not all(map(len, tuning)):
         return docs.select("doc_id", held_out().alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    table = _table(_ratios(_gram_counts(docs, learnt)))
-    evidence = stored(_evidence(docs, table, _expressions(docs, learnt)), "toxic-evidence")
+    models = _ratios(_gram_counts(docs, learnt))
+    evidence = stored(_evidence(docs, models, _expressions(docs, learnt)), "toxic-evidence")
     sample = evidence.where(F.col("doc_id").isin([int(i) for k in tuning for i in k[:2000]])).toArrow()
     found = np.stack([sample["passage"].to_numpy(), sample["whole"].to_numpy()], 1)
     a, b, c = fit_curve(found, np.isin(sample["doc_id"].to_numpy(), tuning[1]))
@@ -104,22 +103,37 @@ def _gram_counts(docs: DataFrame, learnt: list[np.ndarray]) -> DataFrame:
     return stored(each.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "grams")
 
 
-def _ratios(counts: DataFrame) -> DataFrame:
-    """``gram, seen, ratio``: the toxic less the ordinary log-probability of each n-gram's last byte."""
+def _ratios(counts: DataFrame) -> tuple[GramTable, GramTable]:
+    """The toxic less the ordinary log-probability of the last byte of each n-gram in the labelled
+    texts, and of any other byte after each of their contexts.
+
+    Both classes give an n-gram that neither holds the same continuation probability, each times a
+    weight of its context. So the second table has exact ratios too, and a context that is in
+    neither table tells nothing.
+    """
     shared = _continuation(counts.select("gram"), ORDER - 1)
-    context = Window.partitionBy(F.shiftright("gram", 8))  # at most 256 rows each
+    seen = counts.where("ordinary + toxic > 0").withColumn("context", F.shiftright("gram", 8))
+    contexts = seen.groupBy("context").agg(*[
+        f.alias(f"{c}_{name}") for c in ("ordinary", "toxic")
+        for name, f in (("all", F.sum(c)), ("kinds", F.count_if(F.col(c) > 0)))])
+
+    def weight(c: str):
+        return F.when(F.col(f"{c}_all") > 0, DISCOUNT * F.col(f"{c}_kinds") / F.col(f"{c}_all")).otherwise(1.0)
+
+    def probability(c: str):
+        own = F.when(F.col(f"{c}_all") > 0, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col(f"{c}_all")).otherwise(0.0)
+        return own + weight(c) * F.col("shared")
+
     tail = F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
-    rows = counts.select("*", tail.alias("tail"), *[
-        f.over(context).alias(name) for c in ("ordinary", "toxic")
-        for name, f in ((f"{c}_all", F.sum(c)), (f"{c}_kinds", F.count_if(F.col(c) > 0)))])
-    rows = rows.join(shared.withColumnRenamed("gram", "tail"), "tail")
+    rows = seen.withColumn("tail", tail).join(contexts, "context").join(shared.withColumnRenamed("gram", "tail"), "tail")
+    return (_table(rows.select("gram", F.log(probability("toxic") / probability("ordinary")).alias("ratio"))),
+            _table(contexts.select("context", F.log(weight("toxic") / weight("ordinary")).alias("ratio"))))
 
-    def log_probability(c: str):
-        own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * F.col("shared")
-        return F.log(F.when(F.col(f"{c}_all") > 0, own / F.col(f"{c}_all")).otherwise(F.col("shared")))
 
-    return rows.select("gram", (F.col("ordinary") + F.col("toxic")).alias("seen"),
-                       (log_probability("toxic") - log_probability("ordinary")).alias("ratio"))
+def _table(ratios: DataFrame) -> GramTable:
+    """A table of two columns, n-gram and ratio."""
+    codes, values = ratios.toArrow().columns
+    return GramTable(codes.to_numpy().view(np.uint64), values.to_numpy())
 
 
 def _continuation(longer: DataFrame, n: int) -> DataFrame:
@@ -137,19 +151,6 @@ def _continuation(longer: DataFrame, n: int) -> DataFrame:
                                  / F.col("all")).alias("shared"))
 
 
-def _table(ratios: DataFrame) -> np.ndarray:
-    """The ratios in a hash table of fixed size; of n-grams in one slot the most frequent counts."""
-    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(slots(batch["gram"].to_numpy().view(np.uint64), TABLE_BITS), pa.int32()),
-                                batch["seen"], batch["ratio"]], ["slot", "seen", "ratio"])
-
-    placed = map_arrow(ratios, place, "slot int, seen bigint, ratio double")
-    found = placed.groupBy("slot").agg(F.max_by("ratio", F.struct("seen", "ratio")).cast("float").alias("ratio")).toArrow()
-    table = np.zeros(1 << TABLE_BITS, np.float32)
-    table[found["slot"].to_numpy()] = found["ratio"].to_numpy()
-    return table
-
-
 def _expressions(docs: DataFrame, learnt: list[np.ndarray]) -> GramTable:
     """The log-ratios of all n-grams that clearly more toxic than ordinary texts hold."""
     def ratio(toxic, ordinary):
@@ -183,16 +184,17 @@ def _texts_with(docs: DataFrame, ids: np.ndarray, among: GramTable | None = None
     return map_arrow(docs, run, "gram bigint, texts bigint").groupBy("gram").agg(F.sum("texts").alias("texts"))
 
 
-def _evidence(docs: DataFrame, table: np.ndarray, expressions: GramTable) -> DataFrame:
+def _evidence(docs: DataFrame, models: tuple[GramTable, GramTable], expressions: GramTable) -> DataFrame:
     """``doc_id, passage, whole``: the largest mean ratio of any passage of a text, 0 at least, and
     the sum of its expressions' ratios per hundred bytes."""
-    shared = docs.sparkSession.sparkContext.broadcast((table, expressions))
+    shared = docs.sparkSession.sparkContext.broadcast((*models, expressions))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        table, expressions = shared.value
+        seen, unseen, expressions = shared.value
         passages, wholes = [], []
         for _, data, edges in joined(batch["text"].to_pylist(), PASSAGE_BYTES):
-            ratio = table[slots(grams(data, ORDER), TABLE_BITS)].astype(np.float64)
+            codes = grams(data, ORDER)
+            ratio = seen.get(codes, unseen.get(codes >> np.uint64(8)))
             inside = np.zeros(len(ratio) + 1, np.int8)
             inside[edges[::2]] += 1
             np.subtract.at(inside, edges[1::2], 1)

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+from clickvane.llm.byte_grams import slots
 from clickvane.llm.exact_duplicates import chunk_ends, exact_duplicates
 from clickvane.llm.language_id import identify_language
 from clickvane.llm.ngram_jaccard import near_duplicates
@@ -166,3 +167,31 @@ def test_toxic_expressions_that_recur(spark):
     found = [r for r in toxicity(docs, labels).collect() if r["held_out"]]
     assert np.mean([r["predicted"] for r in found if r["doc_id"] % 4 == 0]) > 0.8
     assert np.mean([r["predicted"] for r in found if r["doc_id"] % 4]) < 0.05
+
+
+def test_toxic_expression_keeps_its_ratio_beside_frequent_ngrams(spark):
+    """A rare insult is found although ordinary texts often hold n-grams with nearly its hashes."""
+    insult = " the zorkhead now "  # made up for the test
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8).astype(np.uint64)
+    every = np.zeros(1, np.uint64)
+    for _ in range(5):
+        every = ((every[:, None] << np.uint64(8)) | letters).ravel()
+    place = slots(every, 22)
+    rivals = []
+    for i in range(1, len(insult) - 5):
+        code = int.from_bytes(insult[i:i + 5].encode(), "big")
+        alike = every[(place == slots(np.array([code], np.uint64), 22)[0]) & (every != code)]
+        rivals += [int(c).to_bytes(5, "big").decode() for c in alike[:1]]
+    assert len(rivals) > 3
+    rng = np.random.default_rng(5)
+    learnable = [i for i in range(400) if zlib.crc32(str(i).encode()) % 3 != 1]
+    toxic = {*learnable[:4], *[i for i in range(400) if i not in learnable][:20]}
+    texts = []
+    for i in range(400):
+        words = list(rng.choice(["over", "under", "along", "beside", "river", "meadow"], 30)) + 3 * rivals
+        rng.shuffle(words)
+        texts.append(" ".join(words[:15]) + (insult if i in toxic else " the now ") + " ".join(words[15:]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(400)], "doc_id bigint, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity(docs, labels).collect() if r["held_out"]}
+    assert min(s for i, s in scores.items() if i in toxic) > max(s for i, s in scores.items() if i not in toxic)
