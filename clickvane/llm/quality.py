@@ -2,8 +2,9 @@
 
 Two classifiers see a document differently: one its text, as frequencies of hashed bytes and
 byte pairs, the other its metadata: source, language and length. Each starts from the labelled documents.
-In every round, each labels those unlabelled documents that it is most sure of, for the other to
-learn from. In the end both are calibrated on labelled documents that neither has learnt from, and
+In every round, each labels those of all unlabelled documents that it is most sure of, for the other
+to learn from. Only sums of fixed size over these documents are brought together: a histogram of
+log-odds, to find the surest, and the slopes of their loss. In the end both are calibrated on labelled documents that neither has learnt from, and
 their combined log-odds score all documents.
 """
 
@@ -20,8 +21,9 @@ from clickvane.llm.toxicity import fit_curve
 TEXT_BITS = 10
 META_BITS = 8
 MOST_LABELS = 6_000  # labelled documents to learn from, one in five of them for calibration
-MOST_UNLABELLED = 6_000  # documents for pseudo-labels
-ROUNDS = 4
+ROUNDS = 3
+STEPS = 2  # of the weights in each round
+NEW_WEIGHT = 1 / 8  # of what one round labels, against all labelled documents together
 THRESHOLD = 0.5
 
 
@@ -41,15 +43,14 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                        held_out().alias("held_out"))
     known = label_sample(labels.where("quality IN (0, 1)"), MOST_LABELS, "quality").toArrow()
     truth = dict(zip(known["doc_id"].to_pylist(), known["quality"].to_pylist()))
-    ids = {r[0] for r in label_sample(docs, MOST_UNLABELLED).collect()} | truth.keys()
-    sample = _features(docs, np.array(sorted(ids))).toArrow()
-    known = np.array([truth.get(i, -1) for i in sample["doc_id"].to_pylist()])
-    labelled = known[known >= 0]
-    if len(set(labelled[::5])) < 2 or len(set(np.delete(labelled, np.s_[::5]))) < 2:
+    ids = np.array(sorted(truth))
+    sample = _features(docs, ids).toArrow()
+    known = np.array([truth[i] for i in sample["doc_id"].to_pylist()])
+    if len(set(known[::5])) < 2 or len(set(np.delete(known, np.s_[::5]))) < 2:
         one = [F.lit(1.0).alias(c) for c in ("text_score", "meta_score", "score")]
         return docs.select("doc_id", "held_out", *one, F.lit(True).alias("kept"))
     views = [_rows(sample["text"]), _one_hot(sample["meta"].to_pylist())]
-    return _scored(docs, *co_train(views, known))
+    return _scored(docs, *co_train(views, known, docs.where("NOT held_out"), ids))
 
 
 def _one_hot(slots_of: list[list[int]]) -> np.ndarray:
@@ -63,61 +64,140 @@ def _rows(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
-def co_train(views: list[np.ndarray], known: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Weights of both views, and how the curve combines their log-odds. ``known`` is 0, 1, or -1
-    for an unlabelled row."""
-    labelled = np.flatnonzero(known >= 0)
-    tuning, learnt = labelled[::5], np.setdiff1d(labelled, labelled[::5])
-    given = [known.copy(), known.copy()]  # the labels that each view learns from
-    for labels in given:
-        labels[tuning] = -1
-    share = known[learnt].mean()
-    for turn in range(ROUNDS):
-        weights = [fit(v[g >= 0], g[g >= 0]) for v, g in zip(views, given)]
-        if turn + 1 == ROUNDS:
-            break
-        for me, other in ((0, 1), (1, 0)):
-            odds = views[me] @ weights[me][:-1] + weights[me][-1]
-            free = np.flatnonzero((known < 0) & (given[other] < 0))
-            free = free[np.argsort(odds[free])]
-            n = len(free) // 10  # the surest tenth, in the proportion of the labels
-            low, high = free[:round(n * (1 - share))], free[len(free) - round(n * share):]
-            given[other][low[odds[low] < -1]] = 0
-            given[other][high[odds[high] > 1]] = 1
+def co_train(views: list[np.ndarray], known: np.ndarray, docs: DataFrame, ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Weights of both views, and how the curve combines their log-odds. ``views`` and ``known`` are
+    the features and labels of the documents in ``ids``; all others of ``docs`` are unlabelled."""
+    tuning = np.arange(len(known)) % 5 == 0
+    rows, labels = [v[~tuning] for v in views], known[~tuning]
+    weights = [fit(v, labels) for v in rows]
+    rounds: list[tuple] = []
+    for turn in range(1, ROUNDS + 1):
+        counts = _sums(docs, ids, rounds, weights, _histogram)
+        rounds.append((weights, [_cuts(c, labels.mean()) for c in counts]))
+        for _ in range(STEPS):
+            sums = _sums(docs, ids, rounds, weights, _slopes)
+            scales = [min(1.0, turn * NEW_WEIGHT * len(labels) / max(1.0, s[-1])) for s in sums]
+            weights = [fit(v, labels, start=w, slope=k * s[:-1], mass=k * s[-1])
+                       for v, w, s, k in zip(rows, weights, sums, scales)]
     odds = np.stack([v[tuning] @ w[:-1] + w[-1] for v, w in zip(views, weights)], 1)
     curves = np.array([fit_curve(o, known[tuning]) for o in odds.T])
     both = fit(odds * curves[:, 0] + curves[:, 1], known[tuning], 0.01)
     return weights, np.concatenate([curves.ravel(), both])
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 15) -> np.ndarray:
-    """Logistic regression by Newton's method; the intercept comes last."""
+def fit(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 15, start: np.ndarray | None = None,
+        slope: np.ndarray | float = 0.0, mass: float = 0.0) -> np.ndarray:
+    """Logistic regression by Newton's method; the intercept comes last.
+
+    Further documents that weigh ``mass`` together take part by the ``slope`` of their loss at
+    ``start``, and are taken to bend it as ``rows`` do on average.
+    """
     x = np.concatenate([rows, np.ones((len(rows), 1), rows.dtype)], 1).astype(np.float64)
-    w, pull = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
+    start = np.zeros(x.shape[1]) if start is None else start
+    w, pull = start, np.full(x.shape[1], ridge)
+
+    def chances(w):
+        return 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+
+    def bend(p):
+        return (x * (p * (1 - p))[:, None]).T @ x
+
+    more = mass / len(x) * bend(chances(start))
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(pull), x.T @ (p - labels) + pull * w)
-        w -= step
+        p = chances(w)
+        step = np.linalg.solve(bend(p) + more + np.diag(pull), x.T @ (p - labels) + pull * w + slope + more @ (w - start))
+        w = w - step
         if np.abs(step).max() < 1e-4:
             break
     return w
 
 
+_BINS = 6_001  # of log-odds from -30 to 30
+
+
+def _odds(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return rows @ weights[:-1] + weights[-1]
+
+
+def _bins(odds: np.ndarray) -> np.ndarray:
+    return np.rint((np.clip(odds, -30, 30) + 30) * 100).astype(np.int64)
+
+
+def _cuts(counts: np.ndarray, share: float) -> tuple[int, int]:
+    """The bins up to and from which documents are labelled 0 and 1: the surest tenth, in the
+    proportion of the labels, if the odds are clear."""
+    n = counts.sum() / 10
+    low = np.searchsorted(np.cumsum(counts), n * (1 - share))
+    high = _BINS - 1 - np.searchsorted(np.cumsum(counts[::-1]), n * share)
+    return min(int(low), int(_bins(-1.0)) - 1), max(int(high), int(_bins(1.0)) + 1)
+
+
+def _given(views: list[np.ndarray], rounds: list[tuple]) -> np.ndarray:
+    """The labels that each view has got from the other in all ``rounds``; -1 for none."""
+    given = np.full((2, len(views[0])), -1)
+    for weights, cuts in rounds:
+        for me, other in ((0, 1), (1, 0)):
+            at, free = _bins(_odds(views[me], weights[me])), given[other] < 0
+            given[other][free & (at <= cuts[me][0])] = 0
+            given[other][free & (at >= cuts[me][1])] = 1
+    return given
+
+
+def _histogram(rows: np.ndarray, weights: np.ndarray, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many documents without a label for the other view have which log-odds."""
+    return np.bincount(_bins(_odds(rows, weights)[others < 0]), minlength=_BINS)
+
+
+def _slopes(rows: np.ndarray, weights: np.ndarray, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The slope of the loss over the documents labelled for this view, and their number."""
+    rows, own = rows[own >= 0], own[own >= 0]
+    off = 1 / (1 + np.exp(-np.clip(_odds(rows, weights), -30, 30))) - own
+    return np.concatenate([off @ rows, [off.sum(), len(own)]])
+
+
+def _sums(docs: DataFrame, ids: np.ndarray, rounds: list[tuple], weights: list[np.ndarray], measure) -> list[np.ndarray]:
+    """For each view, the sum of ``measure`` over all of ``docs`` but those in ``ids``."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        batch = batch.filter(pa.array(~np.isin(batch["doc_id"].to_numpy(zero_copy_only=False), ids)))
+        meta, sums, first = _one_hot(batch["meta"].to_pylist()), [0, 0], 0
+        for text in _text_rows(batch["text"].to_pylist()):
+            views = [text, meta[first:first + len(text)]]
+            given = _given(views, rounds)
+            sums = [s + measure(views[v], weights[v], given[v], given[1 - v]) for v, s in enumerate(sums)]
+            first += len(text)
+        slot = [np.flatnonzero(s) for s in map(np.atleast_1d, sums)]
+        values = np.concatenate([np.atleast_1d(s)[at] for s, at in zip(sums, slot)]).astype(float)
+        return pa.record_batch([pa.array(np.repeat([0, 1], [len(at) for at in slot])), pa.array(np.concatenate(slot)),
+                                pa.array(values)], ["view", "slot", "value"])
+
+    found = map_arrow(docs.select("doc_id", "text", "meta"), run, "view bigint, slot bigint, value double")
+    found = found.groupBy("view", "slot").agg(F.sum("value").alias("value")).toArrow()
+    view, slot, value = (found[c].to_numpy() for c in ("view", "slot", "value"))
+    sizes = [_BINS if measure is _histogram else len(w) + 1 for w in weights]
+    return [np.bincount(slot[view == v], value[view == v], n) for v, n in enumerate(sizes)]
+
+
 def _text_values(texts: list[str | None]):
     """Per chunk: where its texts lie, and the slots of the bytes and pairs that end at each byte."""
     for _, data, edges in joined(texts, 2, fold=False):
         yield edges, [slots(grams(data, n), TEXT_BITS, n) for n in (1, 2)]
 
 
+def _text_rows(texts: list[str | None]):
+    """Per chunk: the text frequencies, a row for each text."""
+    for edges, codes in _text_values(texts):
+        sizes = edges[1::2] - edges[::2]
+        of = np.repeat(np.arange(len(sizes)), sizes)
+        at = np.arange(len(of)) + np.repeat(edges[::2] - np.cumsum(sizes) + sizes, sizes)
+        counts = sum(np.bincount((of << TEXT_BITS) + c[at], minlength=len(sizes) << TEXT_BITS) for c in codes)
+        yield _SCALE * counts.reshape(-1, 1 << TEXT_BITS) / np.maximum(1, sizes)[:, None]
+
+
 def _features(docs: DataFrame, ids: np.ndarray) -> DataFrame:
     """The text frequencies and metadata slots of the documents in ``ids``."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         batch = batch.filter(pa.array(np.isin(batch["doc_id"].to_numpy(zero_copy_only=False), ids)))
-        found = []
-        for edges, codes in _text_values(batch["text"].to_pylist()):
-            for a, b in zip(edges[::2], edges[1::2]):
-                counts = sum(np.bincount(c[a:b], minlength=1 << TEXT_BITS) for c in codes)
-                found.append(_SCALE * counts / max(1, b - a))
+        found = [rows.ravel() for rows in _text_rows(batch["text"].to_pylist())]
         text = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(found) if found else np.zeros(0)), 1 << TEXT_BITS)
         return pa.record_batch([batch["doc_id"], text.cast(pa.list_(pa.float64())), batch["meta"]],
                                ["doc_id", "text", "meta"])

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+from clickvane.llm import quality as quality_module
 from clickvane.llm.byte_grams import slots
 from clickvane.llm.exact_duplicates import chunk_ends, exact_duplicates
 from clickvane.llm.language_id import identify_language
@@ -195,3 +196,16 @@ def test_toxic_expression_keeps_its_ratio_beside_frequent_ngrams(spark):
     labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(400)], "doc_id bigint, toxic int")
     scores = {r["doc_id"]: r["score"] for r in toxicity(docs, labels).collect() if r["held_out"]}
     assert min(s for i, s in scores.items() if i in toxic) > max(s for i, s in scores.items() if i not in toxic)
+
+
+def test_quality_learns_from_every_unlabelled_document(spark, monkeypatch):
+    """The rounds of co-training weigh all documents that may be learnt from, however many."""
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "repeat(if(id % 2 = 0, 'ab ', 'XY '), 3) AS text",
+                                          "if(id % 2 = 0, 's0', 's1') AS source", "'en' AS lang")
+    labels = spark.range(200).selectExpr("id AS doc_id", "cast(id % 2 = 0 AS int) AS quality")
+    seen, cuts = [], quality_module._cuts
+    monkeypatch.setattr(quality_module, "_cuts", lambda counts, share: seen.append(counts.sum()) or cuts(counts, share))
+    scores = quality(docs, labels).collect()
+    free = sum(zlib.crc32(str(i).encode()) % 3 != 1 for i in range(200, 12_000))
+    assert seen[:2] == [free, free] and free > 6_000
+    assert all(r["kept"] == (r["doc_id"] % 2 == 0) for r in scores)
