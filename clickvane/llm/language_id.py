@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.window import Window
 
 from clickvane.llm.byte_grams import grams, held_out, joined, label_sample, slots, text_sums
 from clickvane.llm.common import lists, map_arrow
@@ -18,6 +19,7 @@ from clickvane.llm.common import lists, map_arrow
 ORDERS = (1, 2, 3)
 SLOT_BITS = 15
 MOST_LABELS = 6_000  # texts to learn from, one in five of them for the temperature
+LEAST_LABELS = 100  # of each language, where there are so many, even if that makes more in all
 UNKNOWN = "und"
 
 
@@ -30,7 +32,7 @@ def identify_language(docs: DataFrame) -> DataFrame:
     there is nothing to learn from. Repeated rows get equal predictions. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", "lang")
-    sample = label_sample(docs.where("lang IS NOT NULL AND text IS NOT NULL"), MOST_LABELS, "text", "lang")
+    sample = _sample(docs.where("lang IS NOT NULL AND text IS NOT NULL"))
     # Only the chosen texts' n-gram counts come to the driver, at most 2 ** SLOT_BITS each.
     learnt = _counts(sample).toArrow()
     letters = F.col("text").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -49,6 +51,15 @@ def identify_language(docs: DataFrame) -> DataFrame:
     return _predict(rows, rarity[:, None] * weights, names)
 
 
+def _sample(labelled: DataFrame) -> DataFrame:
+    """Texts to learn from: a sample of all, and more of the languages that are rare in it."""
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ids = labelled.where("doc_id IS NOT NULL").where(~held_out()).select("doc_id", "lang")
+    few = ids.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEAST_LABELS).drop("rank")
+    few = labelled.join(F.broadcast(few), ["doc_id", "lang"], "left_semi").select("doc_id", "text", "lang")
+    return label_sample(labelled, MOST_LABELS, "text", "lang").union(few).distinct()
+
+
 def _slots(data: np.ndarray):
     """For each n-gram order, the slot of the n-gram that ends at each byte."""
     return [slots(grams(data, n), SLOT_BITS, n) for n in ORDERS]

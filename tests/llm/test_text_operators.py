@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickvane.llm import quality as quality_module
 from clickvane.llm.byte_grams import slots
@@ -209,3 +210,14 @@ def test_quality_learns_from_every_unlabelled_document(spark, monkeypatch):
     free = sum(zlib.crc32(str(i).encode()) % 3 != 1 for i in range(200, 12_000))
     assert seen[:2] == [free, free] and free > 6_000
     assert all(r["kept"] == (r["doc_id"] % 2 == 0) for r in scores)
+
+
+def test_rare_language_is_learnt(spark):
+    """A language with few of very many labelled texts can still be predicted."""
+    last = spark.range(30_000).orderBy(F.xxhash64("id").desc()).limit(30).collect()  # never in a sample of all
+    rare = F.col("id").isin([r["id"] for r in last])
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.when(rare, "zzuq qozzu uqzo zuqq").otherwise("the rain in the plain").alias("text"),
+        F.when(rare, "qq").otherwise("en").alias("lang"))  # made-up language
+    found = identify_language(docs).join(docs, "doc_id")
+    assert {r["lang_pred"] for r in found.where("lang = 'qq'").collect()} == {"qq"}
