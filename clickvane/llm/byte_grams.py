@@ -1,4 +1,4 @@
-"""Byte n-grams of many texts at once, and choosing labelled rows to learn from."""
+"""Byte or character n-grams of many texts at once, and choosing labelled rows to learn from."""
 
 from __future__ import annotations
 
@@ -14,29 +14,34 @@ _FOLDED[ord("A"):ord("Z") + 1] += 32
 _FOLDED[0x09:0x0E] = 0x20
 
 
-def joined(texts: list[str | None], reach: int, fold: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def joined(texts: list[str | None], reach: int, fold: bool = True, characters: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Chunks of whole texts as ``first, data, edges``: text ``first + i`` is
     ``data[edges[2 * i]:edges[2 * i + 1]]``, with ``reach`` zero bytes before it, so that no n-gram
-    ending in it sees another text. ``fold`` turns A-Z to a-z and white space to spaces."""
+    ending in it sees another text. ``fold`` turns A-Z to a-z and white space to spaces. The data are
+    bytes of UTF-8, or code points if ``characters`` is set."""
+    encoding, kind = ("utf-32-le", np.dtype("<u4")) if characters else ("utf-8", np.dtype(np.uint8))
+    table = _FOLDED if fold else _PLAIN
     parts: list[bytes] = []
     edges: list[int] = []
     first = at = 0
     for i, text in enumerate(texts):
-        raw = text.encode("utf-8") if text else b""
-        parts += [bytes(reach), raw]
-        edges += [at + reach, at + reach + len(raw)]
+        raw = text.encode(encoding) if text else b""
+        parts += [bytes(reach * kind.itemsize), raw]
+        edges += [at + reach, at + reach + len(raw) // kind.itemsize]
         at = edges[-1]
         if at >= _CHUNK_BYTES or i + 1 == len(texts):
-            data = np.frombuffer(b"".join(parts) + bytes(1), np.uint8)
-            yield first, (_FOLDED if fold else _PLAIN)[data], np.array(edges)
+            data = np.frombuffer(b"".join(parts) + bytes(kind.itemsize), kind)
+            yield first, np.where(data < 128, table[data & 127], data) if characters else table[data], np.array(edges)
             parts, edges, first, at = [], [], i + 1, 0
 
 
 def grams(data: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` bytes (8 at most) that end at each position, as one integer; zeros before."""
+    """The ``n`` bytes (8 at most) or code points (3 at most) that end at each position, as one
+    integer; zeros before."""
+    bits = 8 if data.dtype == np.uint8 else 21
     out = data.astype(np.uint64)
     for back in range(1, n):
-        out[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
+        out[back:] |= data[:-back].astype(np.uint64) << np.uint64(bits * back)
     return out
 
 

@@ -1,6 +1,6 @@
 """Language identification with sparse multinomial logistic regression.
 
-The features are TF-IDF weights of byte n-grams, hashed to a fixed number of slots; document
+The features are TF-IDF weights of character n-grams, hashed to a fixed number of slots; document
 frequencies come from all documents. Follow-the-regularised-leader with an elastic-net penalty
 trains one weight per slot and language and leaves most of them at zero. A temperature, fitted on
 labelled texts that training has not seen, makes the winning probability an honest score.
@@ -68,7 +68,7 @@ def _slots(data: np.ndarray):
 def _counts(texts: DataFrame) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
-        for _, data, edges in joined(batch["text"].to_pylist(), max(ORDERS) - 1):
+        for _, data, edges in joined(batch["text"].to_pylist(), max(ORDERS) - 1, characters=True):
             codes = np.stack(_slots(data), 1)
             found += [np.unique(codes[a:b], return_counts=True) for a, b in zip(edges[::2], edges[1::2])]
         return pa.record_batch([batch["lang"], lists([f[0] for f in found], pa.int64()),
@@ -82,7 +82,7 @@ def _rarity(docs: DataFrame) -> np.ndarray:
     """The inverse document frequency of every slot over all documents."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         within = np.zeros(1 << SLOT_BITS, np.int64)
-        for _, data, edges in joined(batch["text"].to_pylist(), max(ORDERS) - 1):
+        for _, data, edges in joined(batch["text"].to_pylist(), max(ORDERS) - 1, characters=True):
             codes = np.stack(_slots(data), 1)
             for a, b in zip(edges[::2], edges[1::2]):
                 seen = np.zeros(1 << SLOT_BITS, bool)
@@ -142,7 +142,7 @@ def _predict(rows: DataFrame, weights: np.ndarray, names: list[str]) -> DataFram
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         best, score = [], []
         letters = batch["letters"].to_numpy(zero_copy_only=False)
-        for first, data, edges in joined(batch["text"].to_pylist(), max(ORDERS) - 1):
+        for first, data, edges in joined(batch["text"].to_pylist(), max(ORDERS) - 1, characters=True):
             values = sum(shared.value[s] for s in _slots(data))
             sizes = np.maximum(1, edges[1::2] - edges[::2]) * len(ORDERS)
             p = _softmax(text_sums(values, edges) / sizes[:, None])

@@ -221,3 +221,13 @@ def test_rare_language_is_learnt(spark):
         F.when(rare, "qq").otherwise("en").alias("lang"))  # made-up language
     found = identify_language(docs).join(docs, "doc_id")
     assert {r["lang_pred"] for r in found.where("lang = 'qq'").collect()} == {"qq"}
+
+
+def test_languages_of_one_script_differ_by_letter_pairs(spark):
+    """Made-up languages with the same letters equally often, in other orders."""
+    rng = np.random.default_rng(2)
+    words = {"aa": ["कखग", "चछज"], "bb": ["खकग", "छचज"]}
+    rows = [(i, " ".join(rng.permutation(10 * words[lang])), lang) for i, lang in enumerate(["aa", "bb"] * 200)]
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_language(
+        spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert all(found[i] == lang for i, _, lang in rows)
