@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickvane.llm import (
-    exact_duplicates, language_id, ngram_jaccard, quality, repeated_passages, sequence_packing,
+    bpe, exact_duplicates, language_id, ngram_jaccard, quality, repeated_passages, sequence_packing,
     source_mixing, token_files, toxicity, vector_join,
 )
 from clickvane.tables import load
@@ -76,3 +76,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for each of ``documents``, learnt from ``labels``."""
     return quality.quality(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Check sums of the token ids of ``documents`` and of the text decoded from them.
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; it defaults to the variable TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = bpe.encode_texts(load(spark, tables_dir, "documents"), path)
+    return bpe.decode_texts(encoded, path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
