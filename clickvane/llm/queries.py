@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickvane.llm import (
-    bpe, exact_duplicates, language_id, ngram_jaccard, quality, repeated_passages, sequence_packing,
+    bpe, exact_duplicates, language_id, ngram_jaccard, quality, ranked_search, repeated_passages, sequence_packing,
     source_mixing, token_files, toxicity, vector_join,
 )
 from clickvane.tables import load
@@ -85,3 +85,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     encoded = bpe.encode_texts(load(spark, tables_dir, "documents"), path)
     return bpe.decode_texts(encoded, path).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten ``documents`` that match each ``benchmark`` item best by its terms."""
+    return ranked_search.ranked_search(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
