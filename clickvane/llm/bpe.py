@@ -18,23 +18,43 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, functions as F
 
 from clickvane.llm.common import map_arrow
 
-CACHED_WORDS = 500_000
-CACHED_PAIRS = 2_000_000
-_SPACES = re.compile(r"[ \t\n\r]+")
+CACHED_PIECES = 200_000
+CACHED_PAIRS = 1_000_000
+# Characters whose case and class are the same in every Unicode version, and which nothing composes with.
+_FAMILIAR = re.compile("[\t\n\r -~¡-ɏ]*")
+# Byte-level vocabularies write each byte as a character: visible ones as themselves, the others from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTES = {b: 0x100 + i for i, b in enumerate(sorted({*range(0x100)} - _VISIBLE))}
 _NEVER = 1 << 60
 # A piece's last character is a symbol of its own in vocabularies with word ends. It is
 # written as that character moved up by this much, so that every symbol is one character.
 _LAST = 0x10000
 
 
+class Pairs(dict):
+    """Which tokens may follow each other, filled as pairs turn up; any may come first."""
+
+    def __init__(self, merges: Merges):
+        super().__init__()
+        self.merges = merges
+
+    def __missing__(self, pair: tuple[str | None, str]) -> bool:
+        if len(self) >= CACHED_PAIRS:
+            self.clear()
+        known = self[pair] = pair[0] is None or not self.merges.joined(*pair)
+        return known
+
+
 class Merges:
     """The merge rules of a BPE vocabulary, and the encoder that follows from them."""
 
@@ -56,15 +76,19 @@ class Merges:
             self.parts[left + right] = left, right
             self.ids[left + right] = i
         self.made_at = made_at
+        self.borders: tuple[dict, dict] = {}, {}
         self.found = ahocorasick.Automaton()
         self.stands: set[str] = set()  # tokens whose own text is merged into them
         for token in self.ids:  # parts come before what is made of them
             parts = self.parts.get(token)
-            if parts is None or self.stands.issuperset(parts) and not self._joined(*parts, made_at[token]):
+            if parts is None or self.stands.issuperset(parts) and not self.joined(*parts, made_at[token]):
                 self.stands.add(token)
                 self.found.add_word(token[::-1], token)
         self.found.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.packed = {token: self.ids[token].to_bytes(4, "little") for token in self.stands}
+        # The longest other token that each token starts with.
+        self.shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in self.stands), None) for t in self.stands}
+        self.pairs = Pairs(self)
 
     def _symbols(self, token: str) -> str:
         """A token with its word end as part of its last symbol."""
@@ -73,143 +97,122 @@ class Merges:
             return token[:-1] + chr(ord(token[-1]) + _LAST)
         return token
 
-    def _border(self, token: str, side: int, until: int) -> list[tuple[str, int]]:
+    def _border(self, token: str, side: int) -> list[tuple[str, int]]:
         """What stands at one end of ``token`` while it is merged, each with the rank of the merge
-        that takes it up; ``until`` is that rank for the token itself."""
-        out = [(token, until)]
-        while token in self.parts:
-            until, token = self.made_at[token], self.parts[token][side]
-            out.append((token, until))
-        return out
-
-    def _joined(self, left: str, right: str, until: int) -> bool:
-        """Whether merging joins something across the border before ``until``. Of equal merges the
-        leftmost goes first, so one on the left border wins a tie and one on the right loses it."""
-        after = self._border(right, 0, until)
-        return any(rank < gone and rank <= taken and rank < until
-                   for x, gone in self._border(left, 1, until) for y, taken in after
-                   if (rank := self.rank.get((x, y), _NEVER)) < _NEVER)
-
-    def compatible(self, left: str, right: str) -> bool:
-        """The pair table, filled as pairs turn up."""
-        known = self.pairs.get((left, right))
+        that takes it up."""
+        known = self.borders[side].get(token)
         if known is None:
-            if len(self.pairs) >= CACHED_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = not self._joined(left, right, _NEVER)
+            known, part = [], token
+            while part in self.parts:
+                until, part = self.made_at[part], self.parts[part][side]
+                known.append((part, until))
+            self.borders[side][token] = known
         return known
 
-    def encode(self, piece: str) -> list[int]:
-        """The token ids of one piece, in which merging takes place as a whole."""
+    def joined(self, left: str, right: str, until: int = _NEVER) -> bool:
+        """Whether merging joins something across the border before ``until``. Of equal merges the
+        leftmost goes first, so one on the left border wins a tie and one on the right loses it."""
+        after, rank = [(right, until), *self._border(right, 0)], self.rank
+        return any((at := rank.get((x, y), _NEVER)) < gone and at <= taken and at < until
+                   for x, gone in [(left, until), *self._border(left, 1)] for y, taken in after)
+
+    def encode(self, piece: str) -> bytes:
+        """The token ids of one piece, in which merging takes place as a whole, packed as little-endian
+        unsigned 32-bit integers."""
         if self.word_end and piece:
             piece = piece[:-1] + chr(ord(piece[-1]) + _LAST)
-        size = len(piece)
-        starts: list[list[str]] = [[] for _ in range(size)]
-        for end, token in self.found.iter(piece[::-1]):  # the longest of an end comes first
-            starts[size - 1 - end].append(token)
-        options = [iter(tokens) for tokens in starts]
+        # The longest token that starts at each position, by its distance from the end. The automaton
+        # names the longest of a position first, so in reverse it is the last to be set.
+        longest = dict(reversed([*self.found.iter(piece[::-1])]))
+        pairs, shorter = self.pairs, self.shorter
         row: list[str] = []
-        at, last = 0, None
-        given_up = bytearray(size + 1)
-        while at < size:
-            for token in options[at]:
-                if not given_up[at + len(token)] and (last is None or self.compatible(last, token)):
-                    row.append(token)
-                    at += len(token)
-                    last = token
-                    break
-            else:
+        given_up: set[int] = set()
+        left, last = len(piece) - 1, None
+        token = longest.get(left)
+        while left >= 0:
+            if token is None:
                 if last is None:
                     raise ValueError("the vocabulary lacks a symbol of the text")
-                given_up[at] = 1
-                at -= len(row.pop())
+                given_up.add(left)
+                left += len(last)
+                token = shorter[row.pop()]
                 last = row[-1] if row else None
-        return [self.ids[token] for token in row]
+            elif pairs[last, token] and (rest := left - len(token)) not in given_up:
+                row.append(token)
+                left, last, token = rest, token, longest.get(rest)
+            else:
+                token = shorter[token]
+        return b"".join(map(self.packed.__getitem__, row))
 
 
-class Tokenizer:
-    """Encodes and decodes texts by a tokenizer file, as the ``tokenizers`` library does.
+class Encoder:
+    """Encodes texts by a tokenizer file as the ``tokenizers`` library does, truncation and padding aside.
 
-    The library splits text into pieces (normalisation, pre-tokenization, special tokens); the
-    merging and the decoding are done here. Pieces never reach over white space, so each distinct word
-    is encoded once. Truncation and padding are not used.
+    Supported are files that fold case, drop white space and split the rest by a pattern. Pieces, in
+    which merging takes place, are encoded once each. Texts with characters that Unicode versions may
+    class differently are split by the library.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer as Library
 
-        with open(path, encoding="utf-8") as file:
-            told = json.load(file)
+        told = _read(path)
         model = told["model"]
-        split = told["pre_tokenizer"] or {}
-        steps = split.get("pretokenizers", [split])
-        spaced = steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" and steps[0].get("invert")
+        steps = told["pre_tokenizer"]["pretokenizers"]
+        folds = [step["type"] for step in told["normalizer"]["normalizers"]]
         odd = [k for k in ("continuing_subword_prefix", "byte_fallback", "ignore_merges", "dropout", "unk_token") if model.get(k)]
-        if model["type"] != "BPE" or odd or told["decoder"] or told["post_processor"] or not spaced:
-            raise ValueError("only plain BPE files that drop white space are supported")
-        library = Library.from_file(path)
-        self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        if (model["type"] != "BPE" or odd or told["post_processor"] or folds != ["NFC", "Replace", "Lowercase"]
+                or [s["type"] for s in steps] != ["Split", "ByteLevel"] or steps[0]["behavior"] != "Removed"
+                or not steps[0]["invert"] or steps[1]["add_prefix_space"] or steps[1]["use_regex"]):
+            raise ValueError("this kind of tokenizer file is not supported")
+        self.library = Library.from_file(path)
+        self.pattern = regex.compile(steps[0]["pattern"]["Regex"])
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.merges = Merges(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
+        self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in told["added_tokens"]}
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
-        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
-        # Every token's text and a space, one after the other; no decoder step changes them.
-        names = {**{i: t for t, i in model["vocab"].items()}, **{i: t for t, i in self.special.items()}}
-        texts = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
-        self.text = np.frombuffer(b"".join(texts), np.uint8)
-        self.offsets = np.cumsum([0, *map(len, texts)])
 
-    def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            if len(self.pieces) >= CACHED_WORDS:
-                self.pieces.clear()
-            ids = self.pieces[piece] = np.array(self.merges.encode(piece), "<u4").tobytes()
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        """The ids of a text without white space."""
-        out: list[bytes] = []
-        at = 0
-        for match in [*self.specials.finditer(word), None]:
-            if plain := word[at:match.start() if match else len(word)]:
-                out += [self._piece(piece) for piece, _ in self.split(self.normalize(plain))]
-            if match:
-                out.append(np.array([self.special[match[0]]], "<u4").tobytes())
-                at = match.end()
-        return b"".join(out)
-
-    def _learn(self, words: list[str]) -> None:
-        """Add the ids of new words, which are split into pieces in one call where possible."""
-        row = " ".join(words)
-        plain = self.normalize(row)
-        if self.specials.search(row) or plain.count(" ") != len(words) - 1:  # or an odd space inside a word
-            self.words.update((word, self._word(word)) for word in words)
-            return
-        pieces = iter(self.split(plain))
-        piece, (start, _) = next(pieces, ("", (len(plain), 0)))
-        end = -1
-        for word, text in zip(words, plain.split(" ")):
-            end += len(text) + 1
-            ids = b""
-            while start < end:
-                ids += self._piece(piece)
-                piece, (start, _) = next(pieces, ("", (len(plain), 0)))
-            self.words[word] = ids
+    def _split(self, text: str) -> list[str]:
+        """The pieces of a text without special tokens; each byte is a character."""
+        if _FAMILIAR.fullmatch(text):
+            pieces = self.pattern.findall(text.lower())
+            return pieces if text.isascii() else [p if p.isascii() else p.encode().decode("latin-1").translate(_BYTES) for p in pieces]
+        library = self.library
+        return [p for p, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))]
+
+    def _plain(self, text: str) -> bytes:
+        known, pieces = self.pieces, self._split(text)
+        if len(known) >= CACHED_PIECES:
+            known.clear()
+        for piece in pieces:
+            if piece not in known:
+                known[piece] = self.merges.encode(piece)
+        return b"".join(map(known.__getitem__, pieces))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, packed as little-endian unsigned 32-bit integers; none for null."""
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        words = _SPACES.split(text or "")
-        if new := [word for word in set(words) if word not in self.words]:
-            self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
+        out, at = [], 0
+        for match in self.specials.finditer(text or ""):
+            out += [self._plain(text[at:match.start()]), self.special[match[0]]]
+            at = match.end()
+        return b"".join([*out, self._plain((text or "")[at:])])
+
+
+class Decoder:
+    """The texts of ids by a tokenizer file without decoding steps: the tokens with a space between them."""
+
+    def __init__(self, path: str):
+        told = _read(path)
+        if told["decoder"]:
+            raise ValueError("this kind of tokenizer file is not supported")
+        names = {i: t for t, i in told["model"]["vocab"].items()} | {t["id"]: t["content"] for t in told["added_tokens"]}
+        texts = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
+        self.text = np.frombuffer(b"".join(texts), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, texts)])
 
     def decode(self, rows: list[bytes]) -> list[bytes]:
-        """The text of each row of packed ids in UTF-8: its tokens with a space between them."""
+        """The text of each row of packed ids in UTF-8."""
         ids = np.frombuffer(b"".join(rows), "<u4")
         sizes = self.offsets[ids + 1] - self.offsets[ids]
         ends = np.cumsum(sizes)
@@ -219,14 +222,21 @@ class Tokenizer:
         return [text[a:max(a, b - 1)] for a, b in zip(at, at[1:])]
 
 
-_known: dict[str, Tokenizer] = {}
+def _read(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """The encoder of a file, kept for the life of the worker."""
+    return Encoder(path)
 
 
-def tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a file, kept for the life of the worker."""
-    if path not in _known:
-        _known[path] = Tokenizer(path)
-    return _known[path]
+@cache
+def decoder(path: str) -> Decoder:
+    """The decoder of a file, kept for the life of the worker."""
+    return Decoder(path)
 
 
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
@@ -238,7 +248,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     row back. Other columns are ignored.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        code = tokenizer(path)
+        code = encoder(path)
         ids = [code.encode(text) for text in batch["text"].to_pylist()]
         return pa.record_batch([batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                                ["doc_id", "n_tokens", "ids"])
@@ -250,7 +260,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
 def decode_texts(encoded: DataFrame, path: str) -> DataFrame:
     """The rows of ``encode_texts`` with the ``text`` that their ids stand for; null ids give ''."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = tokenizer(path).decode([x or b"" for x in batch["ids"].to_pylist()])
+        texts = decoder(path).decode([x or b"" for x in batch["ids"].to_pylist()])
         return pa.record_batch([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*batch.schema.names, "text"])
 
     columns = encoded.select("doc_id", "n_tokens", "ids")

@@ -5,8 +5,8 @@ partition the vectors into cells by nearest pivot. The triangle inequality bound
 cells can hold a neighbour of a vector, and it is copied to those alone, so that every cell finds
 all neighbours of its own vectors without looking elsewhere.
 
-Cells of any size are joined in blocks of bounded size. A block returns counts and a spanning
-forest of its links, one row per vector, never the pairs themselves.
+Cells of any size are joined in blocks of bounded size, a few rows at a time. A block returns counts
+and spanning forests of its links, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from clickvane.llm.common import lists, map_arrow, stored
 from clickvane.llm.components import connected_components
 from clickvane.session import ship_package
 
-BLOCK = 2048
+BLOCK_CELLS = 1 << 20  # vectors times their length in a block
+STRIP_CELLS = 1 << 22  # cosines in memory at once
 MOST_PIVOTS = 512
 _SLACK = 1e-9  # rounding of distances must not lose a boundary pair; cosines decide exactly
 
@@ -74,10 +75,10 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _joined(classes: DataFrame, cosine: float) -> DataFrame:
     """``id, near, root``: per vector and block, how many rows it links with there, itself included,
-    and the smallest vector of its component within the block."""
+    and vectors that it is connected with, which together connect what the links do."""
     reach = float(np.sqrt(2 - 2 * cosine)) + _SLACK
     lengths = [r[0] for r in classes.select(F.size("v")).distinct().collect()]
-    parts = [_joined_one(classes.where(F.size("v") == n), cosine, reach) for n in lengths]
+    parts = [_joined_one(classes.where(F.size("v") == n), cosine, reach, max(64, BLOCK_CELLS // n)) for n in lengths]
     out = classes.select("id", F.lit(0).cast("bigint").alias("near"), F.col("id").alias("root"))
     out = out.where("false")
     for part in parts:
@@ -85,9 +86,9 @@ def _joined(classes: DataFrame, cosine: float) -> DataFrame:
     return out
 
 
-def _joined_one(classes: DataFrame, cosine: float, reach: float) -> DataFrame:
-    """``_joined`` for vectors of one length."""
-    wanted = max(1, min(MOST_PIVOTS, classes.count() // (BLOCK // 4)))
+def _joined_one(classes: DataFrame, cosine: float, reach: float, size: int) -> DataFrame:
+    """``_joined`` for vectors of one length, in blocks of about ``size`` vectors."""
+    wanted = max(1, min(MOST_PIVOTS, classes.count() // size))
     pivots = classes.orderBy(F.xxhash64("id"), "id").limit(wanted).select("v").toArrow()
     pivots = _unit(_matrix(pivots["v"]))
 
@@ -120,33 +121,40 @@ def _joined_one(classes: DataFrame, cosine: float, reach: float) -> DataFrame:
 
     placed = stored(map_arrow(homes, spread, "id bigint, copies bigint, v array<double>, cell int, own boolean"),
                     "placed-vectors")
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = placed.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # A cell's own vectors and all that are placed in it are cut up apart: each meets every block of the other.
+    blocks = lambda n: F.greatest(F.lit(1), F.ceil(n / size)).cast("int")
+    counts = placed.groupBy("cell").agg(blocks(F.count_if("own")).alias("of_own"), blocks(F.count("*")).alias("of_all"))
+    placed = placed.join(counts, "cell")
+    block = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     base = ["cell", "id", "copies", "v"]
-    left = placed.where("own").select(*base, F.lit(True).alias("own"), F.col("block").alias("i"), others.alias("j"))
-    right = placed.select(*base, F.lit(False).alias("own"), F.col("block").alias("j"), others.alias("i"))
+    left = placed.where("own").select(*base, F.lit(True).alias("own"), block("of_own").alias("i"), every("of_all").alias("j"))
+    right = placed.select(*base, F.lit(False).alias("own"), block("of_all").alias("j"), every("of_own").alias("i"))
 
     def join(table: pa.Table) -> pa.Table:
         own = table["own"].to_numpy()
         mine, theirs = table.filter(pa.array(own)), table.filter(pa.array(~own))
-        if not len(mine) or not len(theirs):
-            return pa.table({"id": pa.array([], pa.int64()), "near": pa.array([], pa.int64()),
-                             "root": pa.array([], pa.int64())})
-        linked = _matrix(mine["v"]) @ _matrix(theirs["v"]).T >= cosine
-        ids, others = mine["id"].to_numpy(), theirs["id"].to_numpy()
-        linked |= ids[:, None] == others
-        a, b = _components(linked, ids, others)
-        near = linked @ theirs["copies"].to_numpy()
-        met = linked.any(axis=0)
-        return pa.table({"id": np.concatenate([ids, others[met]]),
-                         "near": np.concatenate([near, np.zeros(met.sum(), np.int64)]),
-                         "root": np.concatenate([a, b[met]])})
+        out = [np.zeros((3, 0), np.int64)]
+        if len(mine) and len(theirs):
+            a, b = _matrix(mine["v"]), _matrix(theirs["v"]).T
+            ids, others, copies = mine["id"].to_numpy(), theirs["id"].to_numpy(), theirs["copies"].to_numpy()
+            strip = max(1, STRIP_CELLS // len(theirs))
+            out += [_linked(a[i:i + strip] @ b >= cosine, ids[i:i + strip], others, copies) for i in range(0, len(a), strip)]
+        return pa.table(dict(zip(("id", "near", "root"), np.concatenate(out, axis=1))))
 
     ship_package(classes.sparkSession)
     return left.unionByName(right).groupBy("cell", "i", "j").applyInArrow(join, "id bigint, near bigint, root bigint")
 
 
+def _linked(linked: np.ndarray, ids: np.ndarray, others: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """``id, near, root`` columns for a matrix of links between some vectors and others."""
+    linked |= ids[:, None] == others
+    a, b = _components(linked, ids, others)
+    known = b < others  # the others are counted elsewhere
+    return np.stack([np.concatenate([ids, others[known]]),
+                     np.concatenate([linked @ copies, np.zeros(known.sum(), np.int64)]), np.concatenate([a, b[known]])])
+
+
 def _components(linked: np.ndarray, ids: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For rows and columns of a link matrix, the smallest id reachable through it."""
     row, column = np.nonzero(linked)

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer as Library
 
-from clickvane.llm.bpe import Merges, decode_texts, encode_texts, tokenizer
+from clickvane.llm.bpe import Merges, decode_texts, decoder, encode_texts, encoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LIBRARY = Library.from_file(PATH)
@@ -18,11 +18,10 @@ PARTS = ["the", "ing", "aaa", "'LL", "'s", " ", "\n", "\x1c", "\x85", "İ", "ß"
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(PARTS), max_size=12).map("".join))
 def test_same_ids_and_text_as_the_library(text):
-    ours = tokenizer(PATH)
     ids = LIBRARY.encode(text, add_special_tokens=False).ids
-    packed = ours.encode(text)
+    packed = encoder(PATH).encode(text)
     assert np.frombuffer(packed, "<u4").tolist() == ids
-    assert ours.decode([packed, b"", packed])[2].decode() == LIBRARY.decode(ids, skip_special_tokens=False)
+    assert decoder(PATH).decode([packed, b"", packed])[2].decode() == LIBRARY.decode(ids, skip_special_tokens=False)
 
 
 @settings(deadline=None, max_examples=300)
@@ -40,7 +39,7 @@ def test_same_tokens_as_merging_one_by_one(picks, text):
         at = min(found)[1]
         row[at:at + 2] = [row[at] + row[at + 1]]
     vocab = {token: i for i, token in enumerate(tokens)}
-    assert Merges(vocab, merges).encode(text) == [vocab[token] for token in row]
+    assert np.frombuffer(Merges(vocab, merges).encode(text), "<u4").tolist() == [vocab[token] for token in row]
 
 
 def test_tables(spark):

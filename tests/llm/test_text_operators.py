@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickvane.llm import quality as quality_module
+from clickvane.llm import quality as quality_module, vector_join
 from clickvane.llm.byte_grams import slots
 from clickvane.llm.exact_duplicates import chunk_ends, exact_duplicates
 from clickvane.llm.language_id import identify_language
@@ -18,7 +18,6 @@ from clickvane.llm.repeated_passages import remove_repeated_passages
 from clickvane.llm.sequence_packing import pack_documents
 from clickvane.llm.source_mixing import mix_documents, plan_mix, source_targets, splitting_tree
 from clickvane.llm.toxicity import toxicity
-from clickvane.llm.vector_join import near_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, component bigint, n bigint"
@@ -89,20 +88,27 @@ def test_exact_duplicates(docs, empty):
     assert {e - 7 for e in chunk_ends(b"shifted" + data)} & set(ends[5:-1])
 
 
-def test_near_vectors(spark):
+@pytest.mark.parametrize("block,strip", [(1 << 20, 1 << 22), (8 * 16, 100)])
+def test_near_vectors(spark, monkeypatch, block, strip):
+    """The second case cuts the table into many cells, blocks and strips."""
+    monkeypatch.setattr(vector_join, "BLOCK_CELLS", block)
+    monkeypatch.setattr(vector_join, "STRIP_CELLS", strip)
     rng = np.random.default_rng(5)
-    v = np.repeat(rng.normal(size=(20, 8)), 4, 0) + rng.normal(size=(80, 8)) * 0.15
-    rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(80, None), (81, [0.0] * 8), (82, [float("nan")] * 8),
-                                                         (83, [None] * 8), (84, [1.0, 2.0]), (85, v[0].tolist()), (86, [])]
-    full = np.concatenate([v, v[:1]])
-    unit = full / np.linalg.norm(full, axis=1, keepdims=True)
+    v = np.repeat(rng.normal(size=(60, 8)), 4, 0) + rng.normal(size=(240, 8)) * 0.15
+    v[100:160] = v[100] + rng.normal(size=(60, 8)).cumsum(0) * 0.05  # a long chain of near neighbours
+    v[200:] = v[200]
+    odd = [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [1.0, 2.0], []]
+    ids = rng.permutation(240).tolist()
+    rows = [(i, x.tolist()) for i, x in zip(ids, v)] + list(enumerate(odd, 240))
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.95
-    ids = np.array([*range(80), 85])
-    found = {r["vec_id"]: r for r in near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
-    assert [found[i]["n_links"] for i in ids] == (linked.sum(1) - 1).tolist()
-    for a, b in zip(*np.nonzero(linked)):
-        assert found[ids[a]]["component_id"] == found[ids[b]]["component_id"]
-    assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (80, 81, 82, 83, 84, 86))
+    component = np.array(ids)
+    for _ in ids:
+        component = np.where(linked, component, 999).min(1)
+    expected = {i: (n - 1, c, i == c) for i, n, c in zip(ids, linked.sum(1).tolist(), component.tolist())}
+    expected |= {i: (0, i, True) for i in range(240, 246)}
+    found = vector_join.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").repartition(3))
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == expected
 
 
 def test_mix(docs, empty):
