@@ -46,6 +46,13 @@ def roll_label(ts: str | Column, seconds: int = ROLL_PERIOD_SECONDS) -> Column:
     return F.regexp_replace(utc_text(floor_time(ts, seconds)), "[^0-9]", "")
 
 
+def utc_day(ms: str) -> Column:
+    """The UTC day of a column of epoch milliseconds; null for 0 (unknown) and beyond the years 1 to 9999."""
+    day = F.expr(f"`{ms}` div 86400000 - if(`{ms}` % 86400000 < 0, 1, 0)")
+    known = (F.col(ms) != 0) & day.between(-719_162, 2_932_896)
+    return F.date_from_unix_date(F.when(known, day).cast("int"))
+
+
 def parse_utc(text: str | Column, pattern: str) -> Column:
     """The instant of text read as UTC wall time with ``pattern``; null when it does not
     match the pattern completely. The zone is parsed along, so that it never is the session's."""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from clickvane import tables
+from clickvane.functions.time import utc_day
 from clickvane.operators.statistics import valid_genre_id
 from clickvane.plans.archive import ARCHIVE_PARSE_SQL
 from clickvane.sources import archive
 
 SESSION_GAP_SECONDS = 1800
-DAY_MS = 86_400_000
 
 
 def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,10 +52,10 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visitors of each genre per UTC day, and how many of them had never viewed it before."""
-    views = _views(spark, tables_dir).where("serverTimestamp <> 0").where(valid_genre_id())
-    day = F.date_from_unix_date(F.expr(f"cast(floor(serverTimestamp / {DAY_MS}) as int)"))
-    seen = views.select("genreId", "visitorId", day.alias("view_day")).distinct()
+    """Visitors of each genre per UTC day, and how many of them had never viewed it before. Views
+    without a time, or with one that is no date, are left out."""
+    views = _views(spark, tables_dir).where(valid_genre_id())
+    seen = views.select("genreId", "visitorId", utc_day("serverTimestamp").alias("view_day")).where("view_day IS NOT NULL").distinct()
     first = F.min("view_day").over(Window.partitionBy("genreId", "visitorId"))  # a row for each day
     return seen.withColumn("first_day", first).groupBy("view_day", "genreId").agg(
         F.count("*").alias("visitors"), F.count_if(F.col("view_day") == F.col("first_day")).alias("new_visitors"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from clickvane.functions.time import floor_time, roll_label, wall_clock_ms
 from clickvane.operators import events, statistics
@@ -124,14 +124,16 @@ def process_batch(batch_df: DataFrame, batch: str, out: LiveOutputs,
 
 
 def start_live_job(source: DataFrame, out: LiveOutputs, trigger: dict | None = None,
-                   seconds: int = BATCH_SECONDS, count: bool = True):
+                   seconds: int = BATCH_SECONDS, count: bool = True, clock: Column | None = None):
     """Start the live job on a streaming message source; returns the ``StreamingQuery``.
 
+    ``clock`` replaces the processing time (epoch milliseconds) that events are stamped with, as
+    when stored messages are replayed.
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a 10-second
     processing-time trigger, the batch interval of the live counts.
     """
     tag = checkpoint_tag(out.checkpoint)
-    stamped = source.select("*", wall_clock_ms().alias(CLOCK))
+    stamped = source.select("*", (wall_clock_ms() if clock is None else clock).alias(CLOCK))
 
     def run(batch_df: DataFrame, batch_id: int) -> None:
         process_batch(batch_df, f"{tag}-{batch_id:08d}", out, seconds, count)
