@@ -6,14 +6,13 @@ so the whole chain runs as one narrow stage; only de-duplication by log position
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from clickvane.functions.json import first_wins
 from clickvane.functions.text import decode_text
 from clickvane.functions.time import wall_clock_ms
 from clickvane.schemas import (
-    CONTEXT_FIELDS, CORRUPT, ENVELOPE_WITH_CORRUPT, FLAT_EVENT_COLUMNS, PROPERTY_FIELDS,
-    STRING_MAP,
+    CONTEXT_FIELDS, ENVELOPE, FLAT_EVENT_COLUMNS, PROPERTY_FIELDS, STRING_MAP,
 )
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -32,18 +31,18 @@ def decode_messages(messages: DataFrame, carry: tuple[str, ...] = ("record_ts",)
     """
     text = decode_text("value")
     staged = messages.select(*POSITION, *carry, "value", text.alias("value_text"))
-    parsed = F.from_json(F.col("value_text"), ENVELOPE_WITH_CORRUPT,
-                         {"columnNameOfCorruptRecord": CORRUPT, **STRICT})
+    # A parser stops at the end of the first value. In a list with a second element that no text can
+    # foresee, a text that is more or less than one object shows.
+    mark = F.xxhash64("value_text").cast("string")
+    listed = F.concat(F.lit("["), "value_text", F.lit(',{"account":"'), mark, F.lit('"}]'))
+    parsed = F.struct(F.from_json(listed, T.ArrayType(ENVELOPE), STRICT).alias("list"), mark.alias("mark"))
     # A one-element explode pins the parse: later filters reuse it instead of re-parsing.
-    staged = staged.select("*", F.explode(F.array(parsed)).alias("_env"))
-    env = F.col("_env")
-    # Parsers stop at the end of the first value; inside brackets, anything after it shows.
-    alone = F.from_json(F.concat(F.lit("["), "value_text", F.lit("]")), "array<string>", STRICT)
-    one = F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).startswith("{"), F.lit(False))
-    not_object = ~one | env[CORRUPT].isNotNull() & F.json_object_keys("value_text").isNull()
+    staged = staged.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    both = F.col("_parsed.list")
+    env = F.get(both, F.lit(0))
+    one_object = (F.size(both) == 2) & env.isNotNull() & (F.get(both, F.lit(1))["account"] == F.col("_parsed.mark"))
     reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(env.isNull(), "not_json")
-              .when(not_object, "not_json")
+              .when(~F.coalesce(one_object, F.lit(False)), "not_json")
               .when(env["events"].isNull(), "no_events"))
     return staged.select(
         *POSITION, *carry, "value_text",

@@ -23,8 +23,6 @@ ENVELOPE = T.StructType([
     T.StructField("events", T.ArrayType(RAW_EVENT)),
 ])
 
-ENVELOPE_WITH_CORRUPT = T.StructType(ENVELOPE.fields + [T.StructField(CORRUPT, T.StringType())])
-
 # Context keys copied onto every flat event, by flat column name.
 CONTEXT_FIELDS = {
     "userAgent": "userAgent",

@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from clickvane.functions.time import floor_time, roll_label, wall_clock_ms
 from clickvane.operators import events, statistics
@@ -31,7 +31,7 @@ CLOCK = "_clock"
 BATCH_SECONDS = 10
 # Log positions are kept in folders of this many offsets; a batch reads only those it touches.
 POSITION_BLOCK = 1_000_000
-POSITION = "kafka_offset bigint, kafka_partition int, block bigint, batch string"
+TAKEN = "lo bigint, hi bigint, kafka_partition int, block bigint, batch string"
 COUNTS = "window_start timestamp, genreId string, genre string, cnt bigint, hour string, batch string"
 
 
@@ -63,21 +63,33 @@ def write_rejects(decoded: DataFrame, root: str, batch: str) -> None:
      .partitionBy("batch").parquet(root))
 
 
+def _block() -> Column:
+    return F.floor(F.col("kafka_offset") / POSITION_BLOCK).cast("bigint")
+
+
 def take_new(batch_df: DataFrame, root: str, batch: str) -> DataFrame:
-    """The records whose positions no other batch has taken; they are recorded under ``batch``."""
+    """The records whose positions no other batch has taken."""
     spark = batch_df.sparkSession
-    block = F.floor(F.col("kafka_offset") / POSITION_BLOCK).cast("bigint")
-    touched = batch_df.select("kafka_partition", block.alias("block")).distinct().collect()
+    touched = batch_df.select("kafka_partition", _block().alias("block")).distinct().collect()
     folders = [f"{root}/kafka_partition={p}/block={b}" for p, b in touched]
     folders = [f for f in folders if path_exists(spark, f)]
-    if folders:
-        taken = spark.read.schema(POSITION).option("basePath", root).parquet(*folders)
-        taken = taken.where(F.col("batch") != batch).select("kafka_partition", "kafka_offset")
-        batch_df = batch_df.join(taken, ["kafka_partition", "kafka_offset"], "left_anti")
-    (batch_df.select("kafka_offset", "kafka_partition", block.alias("block"), F.lit(batch).alias("batch"))
-     .distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if not folders:
+        return batch_df
+    taken = spark.read.schema(TAKEN).option("basePath", root).parquet(*folders).where(F.col("batch") != batch)
+    same = ((batch_df["kafka_partition"] == taken["kafka_partition"]) & (_block() == taken["block"])
+            & F.col("kafka_offset").between(taken["lo"], taken["hi"]))
+    return batch_df.join(taken, same, "left_anti")
+
+
+def record_taken(batch_df: DataFrame, root: str, batch: str) -> None:
+    """Record the positions of a batch as ranges, one for each gap between its offsets."""
+    positions = batch_df.select("kafka_partition", _block().alias("block"), "kafka_offset").distinct()
+    place = F.row_number().over(Window.partitionBy("kafka_partition", "block").orderBy("kafka_offset"))
+    ranges = (positions.withColumn("run", F.col("kafka_offset") - place).groupBy("kafka_partition", "block", "run")
+              .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")))
+    (ranges.select("lo", "hi", "kafka_partition", "block", F.lit(batch).alias("batch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kafka_partition", "block", "batch").parquet(root))
-    return batch_df
 
 
 def publish_newest(spark: SparkSession, counts_root: str, store: str, clock: int, seconds: int) -> None:
@@ -97,32 +109,44 @@ def publish_newest(spark: SparkSession, counts_root: str, store: str, clock: int
 
 def process_batch(batch_df: DataFrame, batch: str, out: LiveOutputs,
                   seconds: int = BATCH_SECONDS, count: bool = True) -> None:
-    """Archive, count and publish one micro-batch of raw messages (with a clock column)."""
-    spark = batch_df.sparkSession
-    batch_df = take_new(batch_df, out.positions, batch)
-    decoded = events.decode_messages(batch_df, carry=("record_ts", CLOCK)).persist()
+    """Archive, count and publish one micro-batch of raw messages (with a clock column).
+
+    Positions are recorded last: a batch that dies before is done again in full. Only if it dies between
+    writing the archive and recording them, and the job then starts on a new checkpoint, does the archive
+    hold its views twice; none is ever lost.
+    """
+    new = take_new(batch_df, out.positions, batch)
+    decoded = events.decode_messages(new, carry=("record_ts", CLOCK)).persist()
     try:
         write_rejects(decoded, out.rejects, batch)
         views = events.distinct_views(
             events.view_events(decoded, F.col(CLOCK), carry=("record_ts", CLOCK)))
         archive_sink.write_batch(views, out.archive, batch)
-        if not count:
-            return
-        windowed = views.select(floor_time("record_ts", seconds).alias("window_start"),
-                                *statistics.GROUP)
-        counts = statistics.drop_missing_keys(
-            statistics.genre_counts(windowed, by=("window_start",)))
-        hour = F.left(roll_label("window_start", 3600), F.lit(10))
-        (counts.select("window_start", "genreId", "genre", "cnt", hour.alias("hour"), F.lit(batch).alias("batch"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour", "batch").parquet(out.counts))
-        clock = decoded.agg(F.max(CLOCK)).first()[0]
-        if out.store and clock is not None:
-            publish_newest(spark, out.counts, out.store, clock, seconds)
+        if count:
+            _count(decoded, views, batch, out, seconds)
+        record_taken(decoded, out.positions, batch)
     finally:
         decoded.unpersist()
 
 
+def _count(decoded: DataFrame, views: DataFrame, batch: str, out: LiveOutputs, seconds: int) -> None:
+    """Write a batch's counts per window, and publish the newest window that has ended."""
+    spark = decoded.sparkSession
+    windowed = views.select(floor_time("record_ts", seconds).alias("window_start"),
+                            *statistics.GROUP)
+    counts = statistics.drop_missing_keys(
+        statistics.genre_counts(windowed, by=("window_start",)))
+    hour = F.left(roll_label("window_start", 3600), F.lit(10))
+    rows = counts.select("window_start", "genreId", "genre", "cnt", hour.alias("hour"), F.lit(batch).alias("batch"))
+    # Few tasks write into each hour.
+    (spark.sql("SELECT /*+ REBALANCE(hour) */ * FROM {rows}", rows=rows)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour", "batch").parquet(out.counts))
+    clock = decoded.agg(F.max(CLOCK)).first()[0]
+    if out.store and clock is not None:
+        publish_newest(spark, out.counts, out.store, clock, seconds)
+
+
 def start_live_job(source: DataFrame, out: LiveOutputs, trigger: dict | None = None,
                    seconds: int = BATCH_SECONDS, count: bool = True, clock: Column | None = None):
     """Start the live job on a streaming message source; returns the ``StreamingQuery``.

@@ -118,11 +118,13 @@ def test_decode_classifies_rejects(spark):
     # Made-up messages covering each reject reason and the decodable edge cases.
     values = [None, b"", b"{bad json", b"[1]", b'{"trackingEvents":{"events":[]}}', b'{"events":null}',
               b'{"events":"x"}', b'{"events":[]}', b'{"events":[null,{"name":"x"}]}',
-              b'{"context":{"k":"v","k":"w"},"events":[{"properties":{"a":1,"b":{"c":2},"a":"z"}}]}']
+              b'{"context":{"k":"v","k":"w"},"events":[{"properties":{"a":1,"b":{"c":2},"a":"z"}}]}',
+              b'{"events":[]}] junk', b'{"events":[]},{"events":[]}', b' {"events":[]}\n']
     decoded = events.decode_messages(_messages(spark, values))
     reasons = {r["kafka_offset"]: r["reason"] for r in decoded.collect()}
     assert reasons == {0: "null_value", 1: "not_json", 2: "not_json", 3: "not_json", 4: "no_events",
-                       5: "no_events", 6: "no_events", 7: None, 8: None, 9: None}
+                       5: "no_events", 6: "no_events", 7: None, 8: None, 9: None,
+                       10: "not_json", 11: "not_json", 12: None}
     env = {r["kafka_offset"]: r for r in events.decode_envelopes(decoded).collect()}
     assert env[9]["context"] == {"k": "v"}
     assert env[9]["events"][0]["properties"] == {"a": "1", "b": '{"c":2}'}

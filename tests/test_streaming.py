@@ -126,3 +126,24 @@ def test_windows_quiet_batches_and_late_copies(spark, scratch):
         counts = {k: v["count"] for k, v in json.loads(found[0]["body"]).items()} if found else None
         assert counts == expected
     assert archive.read_archive_files(spark, out.archive).count() == 4
+
+
+def test_a_batch_that_dies_is_done_again_on_a_new_checkpoint(spark, scratch, monkeypatch):
+    def outputs(checkpoint):
+        return jobs.LiveOutputs(archive=f"{scratch}/archive", rejects=f"{scratch}/rejects", counts=f"{scratch}/counts",
+                                checkpoint=f"{scratch}/{checkpoint}")
+
+    def run(checkpoint):
+        jobs.start_live_job(messages.file_stream(spark, f"{scratch}/source"), outputs(checkpoint), {"availableNow": True}).awaitTermination()
+        return archive.read_archive_files(spark, f"{scratch}/archive").count()
+
+    _feed(spark, f"{scratch}/source", [(1, 1, "a"), (2, 2, "a"), (3, 3, "b"), (7, 4, "b")])
+    assert run("first") == 4
+    ranges = spark.read.parquet(f"{scratch}/archive-positions").select("lo", "hi").collect()
+    assert sorted(map(tuple, ranges)) == [(1, 3), (7, 7)]
+    _feed(spark, f"{scratch}/source", [(5, 5, "c"), (7, 4, "b"), (8, 6, "c")])
+    with monkeypatch.context() as dying:
+        dying.setattr(jobs, "write_rejects", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            run("first")
+    assert run("second") == 6  # reads everything again, and adds only what was not taken
