@@ -30,28 +30,34 @@ from clickvane.llm.common import map_arrow
 
 CACHED_PIECES = 200_000
 CACHED_PAIRS = 1_000_000
+DECODED_AT_ONCE = 1 << 15
+ROWS = 256  # documents whose ids and texts are held at once
 # Characters whose case and class are the same in every Unicode version, and which nothing composes with.
 _FAMILIAR = re.compile("[\t\n\r -~¡-ɏ]*")
 # Byte-level vocabularies write each byte as a character: visible ones as themselves, the others from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTES = {b: 0x100 + i for i, b in enumerate(sorted({*range(0x100)} - _VISIBLE))}
 _NEVER = 1 << 60
+PAIR = 1 << 24
 # A piece's last character is a symbol of its own in vocabularies with word ends. It is
 # written as that character moved up by this much, so that every symbol is one character.
 _LAST = 0x10000
 
 
 class Pairs(dict):
-    """Which tokens may follow each other, filled as pairs turn up; any may come first."""
+    """Which tokens may follow each other, filled as pairs turn up; any may come first. A pair's key is
+    ``left * PAIR + right``, by their places among the tokens, from 1 on."""
 
     def __init__(self, merges: Merges):
         super().__init__()
         self.merges = merges
 
-    def __missing__(self, pair: tuple[str | None, str]) -> bool:
+    def __missing__(self, pair: int) -> bool:
         if len(self) >= CACHED_PAIRS:
             self.clear()
-        known = self[pair] = pair[0] is None or not self.merges.joined(*pair)
+        left, right = divmod(pair, PAIR)
+        tokens = self.merges.tokens
+        known = self[pair] = not left or not self.merges.joined(tokens[left], tokens[right])
         return known
 
 
@@ -78,16 +84,19 @@ class Merges:
         self.made_at = made_at
         self.borders: tuple[dict, dict] = {}, {}
         self.found = ahocorasick.Automaton()
-        self.stands: set[str] = set()  # tokens whose own text is merged into them
+        self.tokens = [""]  # those whose own text is merged into them
+        place: dict[str, int] = {}
         for token in self.ids:  # parts come before what is made of them
             parts = self.parts.get(token)
-            if parts is None or self.stands.issuperset(parts) and not self.joined(*parts, made_at[token]):
-                self.stands.add(token)
-                self.found.add_word(token[::-1], token)
+            if parts is None or place.keys() >= {*parts} and not self.joined(*parts, made_at[token]):
+                place[token] = len(self.tokens)
+                self.tokens.append(token)
+                self.found.add_word(token[::-1], place[token])
         self.found.make_automaton()
-        self.packed = {token: self.ids[token].to_bytes(4, "little") for token in self.stands}
-        # The longest other token that each token starts with.
-        self.shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in self.stands), None) for t in self.stands}
+        self.lengths = [len(token) for token in self.tokens]
+        self.packed = [self.ids[token].to_bytes(4, "little") if token else b"" for token in self.tokens]
+        # The longest other token that each token starts with, or 0.
+        self.shorter = [next((place[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in place), 0) for t in self.tokens]
         self.pairs = Pairs(self)
 
     def _symbols(self, token: str) -> str:
@@ -124,22 +133,22 @@ class Merges:
         # The longest token that starts at each position, by its distance from the end. The automaton
         # names the longest of a position first, so in reverse it is the last to be set.
         longest = dict(reversed([*self.found.iter(piece[::-1])]))
-        pairs, shorter = self.pairs, self.shorter
-        row: list[str] = []
+        pairs, shorter, lengths = self.pairs, self.shorter, self.lengths
+        row: list[int] = []
         given_up: set[int] = set()
-        left, last = len(piece) - 1, None
-        token = longest.get(left)
+        left, last = len(piece) - 1, 0
+        token = longest.get(left, 0)
         while left >= 0:
-            if token is None:
-                if last is None:
+            if not token:
+                if not last:
                     raise ValueError("the vocabulary lacks a symbol of the text")
                 given_up.add(left)
-                left += len(last)
+                left += lengths[last]
                 token = shorter[row.pop()]
-                last = row[-1] if row else None
-            elif pairs[last, token] and (rest := left - len(token)) not in given_up:
+                last = row[-1] if row else 0
+            elif pairs[last * PAIR + token] and (rest := left - lengths[token]) not in given_up:
                 row.append(token)
-                left, last, token = rest, token, longest.get(rest)
+                left, last, token = rest, token, longest.get(rest, 0)
             else:
                 token = shorter[token]
         return b"".join(map(self.packed.__getitem__, row))
@@ -172,31 +181,33 @@ class Encoder:
         self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in told["added_tokens"]}
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.pieces: dict[str, bytes] = {}
-
-    def _split(self, text: str) -> list[str]:
-        """The pieces of a text without special tokens; each byte is a character."""
-        if _FAMILIAR.fullmatch(text):
-            pieces = self.pattern.findall(text.lower())
-            return pieces if text.isascii() else [p if p.isascii() else p.encode().decode("latin-1").translate(_BYTES) for p in pieces]
-        library = self.library
-        return [p for p, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))]
+        self.odd_pieces: dict[str, bytes] = {}
 
     def _plain(self, text: str) -> bytes:
-        known, pieces = self.pieces, self._split(text)
+        """The ids of a text without special tokens."""
+        familiar = _FAMILIAR.fullmatch(text) is not None
+        if familiar:
+            pieces, known = self.pattern.findall(text.lower()), self.pieces
+        else:
+            plain = self.library.normalizer.normalize_str(text)
+            pieces, known = [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)], self.odd_pieces
         if len(known) >= CACHED_PIECES:
             known.clear()
         for piece in pieces:
             if piece not in known:
-                known[piece] = self.merges.encode(piece)
+                # The library writes each byte as a character.
+                written = piece.encode().decode("latin-1").translate(_BYTES) if familiar and not piece.isascii() else piece
+                known[piece] = self.merges.encode(written)
         return b"".join(map(known.__getitem__, pieces))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, packed as little-endian unsigned 32-bit integers; none for null."""
-        out, at = [], 0
-        for match in self.specials.finditer(text or ""):
-            out += [self._plain(text[at:match.start()]), self.special[match[0]]]
-            at = match.end()
-        return b"".join([*out, self._plain((text or "")[at:])])
+        text, out, at = text or "", [], 0
+        if any(special in text for special in self.special):
+            for match in self.specials.finditer(text):
+                out += [self._plain(text[at:match.start()]), self.special[match[0]]]
+                at = match.end()
+        return b"".join([*out, self._plain(text[at:])])
 
 
 class Decoder:
@@ -211,15 +222,15 @@ class Decoder:
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.offsets = np.cumsum([0, *map(len, texts)])
 
-    def decode(self, rows: list[bytes]) -> list[bytes]:
-        """The text of each row of packed ids in UTF-8."""
-        ids = np.frombuffer(b"".join(rows), "<u4")
-        sizes = self.offsets[ids + 1] - self.offsets[ids]
-        ends = np.cumsum(sizes)
-        place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.offsets[ids] - ends + sizes, sizes)
-        text = self.text[place].tobytes()
-        at = np.concatenate([[0], ends])[np.cumsum([0, *(len(r) // 4 for r in rows)])].tolist()
-        return [text[a:max(a, b - 1)] for a, b in zip(at, at[1:])]
+    def decode(self, packed: bytes | None) -> bytes:
+        """The text of packed ids in UTF-8."""
+        ids, texts = np.frombuffer(packed or b"", "<u4"), []
+        for start in range(0, len(ids), DECODED_AT_ONCE):
+            some = ids[start:start + DECODED_AT_ONCE]
+            sizes = self.offsets[some + 1] - self.offsets[some]
+            ends = np.cumsum(sizes)
+            texts.append(self.text[np.arange(ends[-1]) + np.repeat(self.offsets[some] - ends + sizes, sizes)].tobytes())
+        return b"".join(texts)[:-1]
 
 
 def _read(path: str) -> dict:
@@ -254,15 +265,15 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
                                ["doc_id", "n_tokens", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs.select("doc_id", F.col("text").cast("string")), run, f"doc_id {kind}, n_tokens bigint, ids binary")
+    return map_arrow(docs.select("doc_id", F.col("text").cast("string")), run, f"doc_id {kind}, n_tokens bigint, ids binary", ROWS)
 
 
 def decode_texts(encoded: DataFrame, path: str) -> DataFrame:
     """The rows of ``encode_texts`` with the ``text`` that their ids stand for; null ids give ''."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = decoder(path).decode([x or b"" for x in batch["ids"].to_pylist()])
+        texts = [decoder(path).decode(ids) for ids in batch["ids"].to_pylist()]
         return pa.record_batch([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*batch.schema.names, "text"])
 
     columns = encoded.select("doc_id", "n_tokens", "ids")
     kind = columns.schema["doc_id"].dataType.simpleString()
-    return map_arrow(columns, run, f"doc_id {kind}, n_tokens bigint, ids binary, text string")
+    return map_arrow(columns, run, f"doc_id {kind}, n_tokens bigint, ids binary, text string", ROWS)

@@ -31,14 +31,15 @@ def word_count(text: str | Column) -> Column:
 
 
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-              schema: str) -> DataFrame:
-    """Apply ``function`` to every Arrow batch of ``df``; null results are left out."""
+              schema: str, rows: int = 1 << 30) -> DataFrame:
+    """Apply ``function`` to every Arrow batch of ``df``, ``rows`` rows at a time; null results are left out."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := function(batch)) is not None:
-                yield out
+            for start in range(0, batch.num_rows, rows):
+                if (out := function(batch.slice(start, rows))) is not None:
+                    yield out
 
     return df.mapInArrow(run, schema)
 

@@ -21,7 +21,7 @@ def test_same_ids_and_text_as_the_library(text):
     ids = LIBRARY.encode(text, add_special_tokens=False).ids
     packed = encoder(PATH).encode(text)
     assert np.frombuffer(packed, "<u4").tolist() == ids
-    assert decoder(PATH).decode([packed, b"", packed])[2].decode() == LIBRARY.decode(ids, skip_special_tokens=False)
+    assert decoder(PATH).decode(packed).decode() == LIBRARY.decode(ids, skip_special_tokens=False)
 
 
 @settings(deadline=None, max_examples=300)
