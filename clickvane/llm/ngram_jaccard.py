@@ -13,8 +13,8 @@ group:
 3. The shingle order is cut into fragments. Each fragment counts its own partial overlaps for the
    candidate pairs, and the sums per pair decide.
 4. Pairs are first taken between documents and a few centres of each shingle's group. Whatever
-   these links already connect is not compared again; all pairs between groups that are still
-   apart are then checked, so no link between groups is missed.
+   these links already connect is not compared again. Groups that are still apart are then checked
+   for links between any of their members, so none is missed.
 """
 
 from __future__ import annotations
@@ -110,14 +110,15 @@ def _similar(sets: DataFrame, percent: int) -> DataFrame:
     # A set's unshared shingles are its rarest: they come first in its prefix and match nothing.
     one = Window.partitionBy("id")
     place = F.row_number().over(one.orderBy("sets", "shingle")) + F.col("n") - F.count("*").over(one)
-    ranked = stored(shared.select("id", "n", "shingle", (F.col("n") - place + 1).alias("rest"),
-                                  (place <= _prefix_length(F.col("n"), percent)).alias("leads"),
-                                  (F.count("*").over(one) * 100 >= F.col("n") * percent).alias("may"))
-                    .where("may"), "shared-shingles")
-    parts = stored(ranked.groupBy("id", "n", F.shiftrightunsigned("shingle", 64 - FRAGMENT_BITS)
-                                  .alias("fragment"))
-                   .agg(F.collect_list("shingle").alias("part")), "fragments")
-    leads = ranked.where("leads").select("shingle", "id", "n", "rest")
+    rest = F.col("n") - place + 1
+    leads = F.when(place <= _prefix_length(F.col("n"), percent), F.struct("shingle", rest.alias("rest")))
+    ranked = shared.select("id", "n", "shingle", leads.alias("lead"),
+                           (F.count("*").over(one) * 100 >= F.col("n") * percent).alias("may"))
+    # The sets and their prefixes are stored once, together.
+    parts = stored(ranked.where("may").groupBy("id", "n", F.shiftrightunsigned("shingle", 64 - FRAGMENT_BITS)
+                                               .alias("fragment"))
+                   .agg(F.collect_list("shingle").alias("part"), F.collect_list("lead").alias("leads")), "fragments")
+    leads = parts.select("id", "n", F.inline("leads")).select("shingle", "id", "n", "rest")
 
     links = None
     for round_keys in ([], ["shingle"]):
@@ -131,12 +132,45 @@ def _similar(sets: DataFrame, percent: int) -> DataFrame:
         near = near.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b"))
         found = _verified(near.distinct(), parts, percent)
         links = stored(found if links is None else links.unionByName(found), "similar")
-    grouped = _grouped(leads, links)
-    apart = grouped.alias("l").join(grouped.alias("r"), (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.id") < F.col("r.id"))
-                      & (F.col("l.unit") != F.col("r.unit"))
-                      & _may_link("l.n", "l.rest", "r.n", "r.rest", percent))
-    apart = apart.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-    return links.unionByName(_verified(apart, parts, percent))
+    return links.unionByName(_between_groups(leads, parts, links, percent))
+
+
+def _between_groups(leads: DataFrame, parts: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that ``links`` leave in different groups.
+
+    A set is compared with the centre of each larger group that it may belong to. If it misses the
+    centre, it can still link with a member, but only with one that makes up for what the centre
+    lacks: by shingles that the centre does not have, or by being smaller. Only these are compared,
+    so a set just outside a large group does not meet all of it.
+    """
+    rows = _grouped(leads, links)
+    rows = stored(rows.join(rows.groupBy("unit").agg(F.count("*").alias("weight")), "unit"), "apart")
+    groups = rows.groupBy("shingle", F.col("unit").alias("b"), F.col("weight").alias("weight_b")).agg(
+        F.min("n").alias("least"), F.max("rest").alias("most"))
+    near = rows.join(groups, "shingle").where((F.struct("weight", "unit") < F.struct("weight_b", "b"))
+                                              & _may_link("n", "rest", "least", "most", percent))
+    near = near.select(F.col("id").alias("a"), "b").distinct()
+    met = stored(near.join(_overlaps(near, parts), ["a", "b"], "left"), "centres-met")
+    found = met.where(_similar_enough("n_a", "n_b", "both", percent)).select("a", "b")
+    missed = met.join(found, ["a", "b"], "left_anti").select(
+        F.col("a").alias("id"), F.col("b").alias("unit"), F.coalesce("both", F.lit(0)).alias("met"))
+
+    members = rows.where("id <> unit").select("id", "unit").distinct().join(missed, "unit", "left_semi")
+    own = _overlaps(members.select(F.col("id").alias("a"), F.col("unit").alias("b")), parts)
+    members = members.join(own.select(F.col("a").alias("id"), "both"), "id", "left")
+    of_centre = parts.join(members, parts["id"] == members["unit"], "left_semi").select(
+        F.col("id").alias("unit"), F.explode("part").alias("shingle"), F.lit(1).alias("central"))
+    before = Window.partitionBy("id").orderBy(F.desc("rest")).rowsBetween(Window.unboundedPreceding, -1)
+    members = leads.join(members, "id").join(of_centre, ["unit", "shingle"], "left").select(
+        "shingle", "unit", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"),
+        (F.coalesce("both", F.lit(0)) - F.coalesce(F.sum("central").over(before), F.lit(0))).alias("within"))
+    # If a shingle is the first that two sets share, they share none of those before it. From there on
+    # the member has ``within`` shingles of its centre.
+    most = (F.least("met", "within") + F.least(F.col("rest_b") - F.col("within"), F.col("n") - F.col("met")))
+    others = rows.select("shingle", "id", "n", "rest").join(missed, "id").join(members, ["shingle", "unit"]).where(
+        _may_link("n", "rest", "n_b", "rest_b", percent) & _similar_enough("n", "n_b", most, percent))
+    others = others.select(F.col("id").alias("a"), "b").distinct()
+    return found.unionByName(_verified(others, parts, percent))
 
 
 def _grouped(leads: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -155,14 +189,24 @@ def _grouped(leads: DataFrame, links: DataFrame | None) -> DataFrame:
 def _may_link(n: str, rest: str, m: str, rest_m: str, percent: int) -> Column:
     """Whether two sets of ``n`` and ``m`` shingles may be similar if a shared shingle is their first,
     with ``rest`` and ``rest_m`` shingles from there on. True for the first one of every link."""
-    both = F.least(rest, rest_m)
+    return _similar_enough(n, m, F.least(rest, rest_m), percent)
+
+
+def _similar_enough(n: str, m: str, both: str | Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles that share ``both`` link."""
+    both = F.col(both) if isinstance(both, str) else both
     return both * 100 >= (F.col(n) + F.col(m) - both) * percent
 
 
-def _verified(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that are similar enough: overlaps counted per fragment, summed per pair."""
+def _overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """``a, b, n_a, n_b, both`` for the pairs ``a, b``: overlaps counted per fragment, summed per pair.
+    Pairs without a common fragment have no row."""
     one = parts.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("part").alias("of_a"))
     two = parts.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("part").alias("of_b"))
-    counted = pairs.join(one, "a").join(two, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b").agg(
+    return pairs.join(one, "a").join(two, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b").agg(
         F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("both"))
-    return counted.where(f"100 * both >= {percent} * (n_a + n_b - both)").select("a", "b")
+
+
+def _verified(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that are similar enough."""
+    return _overlaps(pairs, parts).where(_similar_enough("n_a", "n_b", "both", percent)).select("a", "b")
