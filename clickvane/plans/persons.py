@@ -8,6 +8,7 @@ from clickvane import tables
 from clickvane.functions.json import render_json
 from clickvane.functions.text import field, int_from_text, null_as_text, split_fields
 from clickvane.session import run_dir
+from clickvane.sinks.current_rows import update_rows
 from clickvane.sinks.files import single_file_json
 from clickvane.sources import delimited
 
@@ -139,6 +140,22 @@ def single_file_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return single_file_json(spark, jobs.select(render_json(["id", "occupationName"]).alias("json")), out)
 
 
+
+def person_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person history brought up to date with the new file: each id's current name, sex and age, and
+    whether the new file added it, changed it or left it as it was.
+
+    Of several lines for an id in one file the last counts; lines without an id are left out.
+    """
+    people = delimited.persons(_person_lines(spark, tables_dir), keep=("line_no",)).where("id <> ''")
+    last = people.groupBy("source", "id").agg(F.max_by(F.struct("name", "sex", "age"), "line_no").alias("last"))
+    last = last.select("source", "id", "last.*")
+    root = run_dir(spark, "person-history")
+    for file in (HISTORY_FILE, NEW_FILE):
+        current = update_rows(last.where(F.col("source") == file).drop("source"), "id", root)
+    return current
+
+
 # Reference SQL (DuckDB) over person_lines and occupation_lines.
 _FIELDS_SQL = """CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
   ELSE string_split(regexp_replace(value, ',+$', ''), ',') END"""
@@ -167,3 +184,10 @@ FORMAT_RECORDS_SQL = f"""SELECT file_name, line_no,
 FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS f FROM person_lines) WHERE len(f) >= 2"""
 MAP_ROWS_SQL = f"""SELECT file_name, line_no, f[2] AS name, f[4] AS age
 FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS f FROM person_lines)"""
+PERSON_UPSERT_SQL = f"""WITH p AS (SELECT * FROM ({PERSONS_SQL}) WHERE id <> ''
+  QUALIFY row_number() OVER (PARTITION BY source, id ORDER BY line_no DESC) = 1),
+h AS (SELECT * FROM p WHERE source = 'person_history.txt'), n AS (SELECT * FROM p WHERE source = 'person_new.txt')
+SELECT n.id, n.name, n.sex, n.age, CASE WHEN h.id IS NULL THEN 'new'
+  WHEN (n.name, n.sex, n.age) IS DISTINCT FROM (h.name, h.sex, h.age) THEN 'changed' ELSE 'unchanged' END AS status
+FROM n LEFT JOIN h ON n.id = h.id
+UNION ALL SELECT id, name, sex, age, 'unchanged' FROM h WHERE id NOT IN (SELECT id FROM n)"""

@@ -1,4 +1,5 @@
-"""Queries about the people behind archived product views: sessions, audiences, shared genres."""
+"""Queries about the people behind page and product views: sessions, audiences, shared genres,
+suggestions, the way to the checkout, and who is the same person."""
 
 from __future__ import annotations
 
@@ -6,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from clickvane import tables
 from clickvane.functions.time import utc_day
+from clickvane.operators import events
+from clickvane.operators.components import connected_components
 from clickvane.operators.statistics import valid_genre_id
 from clickvane.plans.archive import ARCHIVE_PARSE_SQL
+from clickvane.session import stored
 from clickvane.sources import archive
 
 SESSION_GAP_SECONDS = 1800
+FUNNEL = ("product", "cart", "checkout")
 
 
 def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +72,15 @@ def genre_coviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     Visitors with the same set of genres are counted together before any pair is made, so the pairs
     grow with the different sets and not with the visitors.
     """
-    views = _views(spark, tables_dir).where(valid_genre_id()).select("visitorId", "genreId").distinct()
+    return coviews(_viewed_genres(spark, tables_dir))
+
+
+def _viewed_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _views(spark, tables_dir).where(valid_genre_id()).select("visitorId", "genreId").distinct()
+
+
+def coviews(views: DataFrame) -> DataFrame:
+    """The pairs of ``genre_coviews`` from distinct ``visitorId, genreId`` rows."""
     sets = (views.groupBy("visitorId").agg(F.sort_array(F.collect_list("genreId")).alias("genres"))
             .groupBy("genres").agg(F.count("*").alias("n")))
     each = sets.select("n", "genres", F.posexplode("genres").alias("at", "genre_a"))
@@ -82,6 +95,87 @@ def genre_coviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         "genre_a", "genre_b", "visitors", (F.col("visitors") / either).alias("similarity"))
 
 
+
+def suggestions(views: DataFrame, k: int = 3) -> DataFrame:
+    """``visitorId, rank, genreId, score``: the ``k`` genres most similar to what a visitor has viewed
+    (distinct ``visitorId, genreId`` rows), without those viewed already.
+
+    A genre's score is the sum of its similarities to the viewed ones. Scores that are equal to nine
+    decimals are ordered by genre. Visitors with the same genres are scored once.
+    """
+    pairs = stored(coviews(views), "coviews")
+    similar = pairs.selectExpr("genre_a AS genre", "genre_b AS genreId", "similarity").unionByName(
+        pairs.selectExpr("genre_b AS genre", "genre_a AS genreId", "similarity"))
+    visitors = stored(views.groupBy("visitorId").agg(F.sort_array(F.collect_list("genreId")).alias("genres")), "genre-sets")
+    scores = (visitors.select("genres").distinct().select("genres", F.explode("genres").alias("genre"))
+              .join(similar, "genre").where(~F.array_contains("genres", F.col("genreId")))
+              .groupBy("genres", "genreId").agg(F.sum("similarity").alias("score")))
+    best = Window.partitionBy("genres").orderBy(F.round("score", 9).desc(), "genreId")
+    chosen = scores.where("score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return visitors.join(chosen, "genres").select("visitorId", "rank", "genreId", "score")
+
+
+def visitor_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three genres for each visitor that fit what they have viewed but are new to them."""
+    return suggestions(_viewed_genres(spark, tables_dir))
+
+
+def funnel(pages: DataFrame, steps: tuple[str, str, str] = FUNNEL) -> DataFrame:
+    """``siteSections, viewed, carted, checked_out``: how many visitors of a section's product pages
+    went on to a cart page, and from there to a checkout page, of any section.
+
+    ``pages`` has ``visitorId, siteSections, pageName`` and ``at``, any value that orders a visitor's
+    pages. The kind of a page is its name up to the first colon. Null visitors are left out, and a null
+    section is one section. Repeated rows change nothing.
+
+    Only three times of a visitor matter beside the first product page of each section: the last cart
+    page, the last checkout page, and the last cart page before that. So no visitor's pages are ever sorted.
+    """
+    product, cart, checkout = steps
+    pages = pages.withColumn("kind", F.substring_index("pageName", ":", 1)).where(
+        F.col("visitorId").isNotNull() & F.col("kind").isin(*steps))
+    pages = stored(pages.select("visitorId", "siteSections", "kind", "at"), "funnel-pages")
+    first = pages.where(F.col("kind") == product).groupBy("visitorId", "siteSections").agg(F.min("at").alias("seen"))
+    left = pages.where(F.col("kind") == checkout).groupBy("visitorId").agg(F.max("at").alias("left"))
+    carts = pages.where(F.col("kind") == cart).join(left, "visitorId", "left").groupBy("visitorId").agg(
+        F.max("at").alias("cart"), F.max(F.when(F.col("at") < F.col("left"), F.col("at"))).alias("bought"))
+    return first.join(carts, "visitorId", "left").groupBy("siteSections").agg(
+        F.count("*").alias("viewed"), F.count_if(F.col("seen") < F.col("cart")).alias("carted"),
+        F.count_if(F.col("seen") < F.col("bought")).alias("checked_out"))
+
+
+def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many visitors get from each section's product pages to the cart and the checkout."""
+    decoded = events.decode_messages(tables.load(spark, tables_dir, "tracking_messages"))
+    flat = events.flatten_events(decoded.where("reason IS NULL"), carry=("record_ts",))
+    return funnel(flat.select(
+        events.lookup("context", "visitorId").alias("visitorId"),
+        *[events.lookup("properties", name).alias(name) for name in ("siteSections", "pageName")],
+        F.struct("record_ts", *events.EVENT_KEY).alias("at")))
+
+
+def identities(visits: DataFrame) -> DataFrame:
+    """``visitorId, person_id, visitors, logins`` from rows of ``visitorId`` and ``login`` (null for none).
+
+    Visitors who share a login are one person, and so are those linked by a chain of shared logins.
+    ``person_id`` is the person's smallest visitorId; ``visitors`` and ``logins`` count what the person
+    has. Null visitors are left out. A login links its visitors to the first of them, so one that very many
+    use makes as many links, not pairs.
+    """
+    visits = stored(visits.where("visitorId IS NOT NULL").select("visitorId", "login").distinct(), "visits")
+    logins = visits.where("login IS NOT NULL").groupBy("login").agg(F.min("visitorId").alias("first"))
+    people = connected_components(visits.join(logins, "login").select(F.col("visitorId").alias("a"), F.col("first").alias("b")))
+
+    def person(rows: DataFrame, visitor: str) -> DataFrame:
+        return rows.join(people, F.col(visitor) == F.col("node"), "left").withColumn("person_id", F.coalesce("component", visitor))
+
+    visitors = person(visits.select("visitorId").distinct(), "visitorId").select("visitorId", "person_id")
+    had = person(logins, "first").groupBy("person_id").agg(F.count("*").alias("logins"))
+    sizes = visitors.groupBy("person_id").agg(F.count("*").alias("visitors")).join(had, "person_id", "left")
+    return visitors.join(sizes, "person_id").select(
+        "visitorId", "person_id", "visitors", F.coalesce("logins", F.lit(0)).alias("logins"))
+
+
 # Reference SQL (DuckDB), written row by row instead of with partial sums.
 _VIEWS_SQL = f"""SELECT visitorId, genreId, serverTimestamp AS ms FROM ({ARCHIVE_PARSE_SQL})
 WHERE ok AND visitorId IS NOT NULL"""
@@ -103,3 +197,10 @@ p AS (SELECT a.genreId AS genre_a, b.genreId AS genre_b, count(*) AS visitors
   FROM v a JOIN v b ON a.visitorId = b.visitorId AND a.genreId < b.genreId GROUP BY ALL)
 SELECT genre_a, genre_b, visitors, visitors / (ta.total + tb.total - visitors) AS similarity
 FROM p JOIN t ta ON ta.genreId = genre_a JOIN t tb ON tb.genreId = genre_b"""
+VISITOR_SUGGESTIONS_SQL = f"""WITH v AS (SELECT DISTINCT genreId, visitorId FROM ({_VIEWS_SQL}) WHERE genreId <> 'null'),
+c AS ({GENRE_COVIEWS_SQL}),
+s AS (SELECT genre_a AS genre, genre_b AS other, similarity FROM c UNION ALL SELECT genre_b, genre_a, similarity FROM c),
+scored AS (SELECT visitorId, other, sum(similarity) AS score FROM v JOIN s ON s.genre = v.genreId
+  WHERE NOT EXISTS (FROM v known WHERE known.visitorId = v.visitorId AND known.genreId = other) GROUP BY ALL)
+SELECT visitorId, row_number() OVER (PARTITION BY visitorId ORDER BY round(score, 9) DESC, other) AS rank, other AS genreId, score
+FROM scored QUALIFY rank <= 3"""

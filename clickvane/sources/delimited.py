@@ -20,11 +20,11 @@ def _checked(column, bad, message: str, value: str, strict: bool):
 
 
 def persons(lines: DataFrame, value: str = "value", source: str | None = "file_name",
-            strict: bool = False) -> DataFrame:
+            strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """``id, name, sex, age`` lines as ``[source,] id, name, sex, age int, date bigint``.
 
     Text fields are kept exactly as written; age is trimmed and must be an integer; ``date`` is
-    never set in the input and is always 0.
+    never set in the input and is always 0. ``keep`` names other columns of ``lines`` to put in front.
     """
     f = split_fields(value)
     staged = lines.select("*", f.alias("_f"))
@@ -35,6 +35,7 @@ def persons(lines: DataFrame, value: str = "value", source: str | None = "file_n
     age = _checked(age, bad, "bad person line: ", value, strict)
     cols = [F.col(source).alias("source")] if source else []
     return staged.select(
+        *keep,
         *cols,
         field("_f", 0).alias("id"),
         field("_f", 1).alias("name"),

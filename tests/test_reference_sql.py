@@ -53,6 +53,7 @@ CASES = {
     "visitor_sessions": (visitors.visitor_sessions, visitors.VISITOR_SESSIONS_SQL),
     "genre_audience": (visitors.genre_audience, visitors.GENRE_AUDIENCE_SQL),
     "genre_coviews": (visitors.genre_coviews, visitors.GENRE_COVIEWS_SQL),
+    "person_upsert": (persons.person_upsert, persons.PERSON_UPSERT_SQL),
 }
 
 
