@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: stored steps, fixed-size filters, Arrow batches."""
+"""Helpers shared by the text operators: fixed-size filters, Arrow batches."""
 
 from __future__ import annotations
 
@@ -6,25 +6,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from clickvane.session import run_dir, ship_package
+from clickvane.session import ship_package
 
 # One word: a maximal run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    This cuts the lineage: a lost executor costs only the tasks that read the files again.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: str | Column) -> Column:
     """The number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

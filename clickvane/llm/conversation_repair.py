@@ -22,8 +22,8 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from clickvane.llm.common import map_arrow, stored
-from clickvane.session import ship_package
+from clickvane.llm.common import map_arrow
+from clickvane.session import ship_package, stored
 
 KEEP, REROLE, DELETE, INSERT, CUT_OFF = 0, 3, 4, 3, 3
 STEP = 32  # turns per stretch of the lattice; prices where a stretch begins are settled for all roles

@@ -25,9 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from clickvane.llm.common import bit_filter, in_filter, lists, map_arrow, stored
-from clickvane.llm.components import connected_components
+from clickvane.llm.common import bit_filter, in_filter, lists, map_arrow
 from clickvane.llm.wordhash import mix, shingle_sets
+from clickvane.operators.components import connected_components
+from clickvane.session import stored
 
 FRAGMENT_BITS = 3
 CENTRES = 4

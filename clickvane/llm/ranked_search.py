@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from clickvane.llm.common import lists, map_arrow, stored
-from clickvane.session import ship_package
+from clickvane.llm.common import lists, map_arrow
+from clickvane.session import ship_package, stored
 
 MOST_TERMS = 20_000  # queries are taken in batches of about this many distinct terms
 SHARD_CELLS = 1 << 23  # documents times terms that are in memory at once

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from clickvane.llm.common import bit_filter, in_filter, map_arrow, stored
+from clickvane.llm.common import bit_filter, in_filter, map_arrow
 from clickvane.llm.wordhash import hashed_words, mix, sliding, window_hashes
+from clickvane.session import stored
 
 ANCHOR_WORDS = 8
 

@@ -16,8 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from clickvane.llm.common import stored
-from clickvane.session import ship_package
+from clickvane.session import ship_package, stored
 
 LENGTHS = (1024, 2048, 4096, 8192)
 GROUP_PIECES = 16384

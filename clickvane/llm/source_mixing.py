@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from clickvane.llm.common import stored
-from clickvane.session import ship_package
+from clickvane.session import ship_package, stored
 
 BLOCK_DOCS = 1024
 

@@ -22,8 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from clickvane.llm.common import stored
-from clickvane.session import run_dir, ship_package
+from clickvane.session import run_dir, ship_package, stored
 
 BATCH_ROWS = 256
 CACHED_WORDS = 1_000_000

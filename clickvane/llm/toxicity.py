@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from clickvane.llm.byte_grams import GramTable, grams, held_out, joined, label_sample, text_sums
-from clickvane.llm.common import map_arrow, stored
-from clickvane.session import ship_package
+from clickvane.llm.common import map_arrow
+from clickvane.session import ship_package, stored
 
 ORDER = 5
 DISCOUNT = 0.75

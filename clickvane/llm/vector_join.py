@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from clickvane.llm.common import lists, map_arrow, stored
-from clickvane.llm.components import connected_components
-from clickvane.session import ship_package
+from clickvane.llm.common import lists, map_arrow
+from clickvane.operators.components import connected_components
+from clickvane.session import ship_package, stored
 
 BLOCK_CELLS = 1 << 20  # vectors times their length in a block
 STRIP_CELLS = 1 << 22  # cosines in memory at once
