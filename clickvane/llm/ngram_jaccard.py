@@ -145,7 +145,9 @@ def _between_groups(leads: DataFrame, parts: DataFrame, links: DataFrame, percen
     so a set just outside a large group does not meet all of it.
     """
     rows = _grouped(leads, links)
-    rows = stored(rows.join(rows.groupBy("unit").agg(F.count("*").alias("weight")), "unit"), "apart")
+    # Stored, so that joining them back does not gather all of a large group in one task.
+    weights = stored(rows.groupBy("unit").agg(F.count("*").alias("weight")), "weights")
+    rows = stored(rows.join(weights, "unit"), "apart")
     groups = rows.groupBy("shingle", F.col("unit").alias("b"), F.col("weight").alias("weight_b")).agg(
         F.min("n").alias("least"), F.max("rest").alias("most"))
     near = rows.join(groups, "shingle").where((F.struct("weight", "unit") < F.struct("weight_b", "b"))
