@@ -100,6 +100,12 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:n]) * _powers_of(_WORD_BACK, n))
 
 
+def span_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of the words from each ``start`` to before its ``end``."""
+    sums = _running_sums(words * _powers_of(_WORD_BASE, len(words)))
+    return mix((sums[end] - sums[start]) * _powers_of(_WORD_BACK, len(words))[start])
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values."""
     values = np.sort(values)

@@ -1,6 +1,7 @@
 """The text operators against brute force, on small rows made up here, odd ones included."""
 
 import hashlib
+import pathlib
 import re
 import zlib
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickvane.llm import quality as quality_module, vector_join
+from clickvane.llm import quality as quality_module, repeated_passages, vector_join
 from clickvane.llm.byte_grams import slots
 from clickvane.llm.exact_duplicates import chunk_ends, exact_duplicates
 from clickvane.llm.language_id import identify_language
@@ -75,6 +76,34 @@ def test_repeated_passages(docs, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_in_periodic_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "TEXTS_AT_ONCE", 3)
+    rng = np.random.default_rng(8)
+    base = [list(rng.choice(["a", "b", "c"], n)) for n in (40, 60, 90)]
+    words = [base[i % 3][i:i + 30] + ["a", "b"] * (i % 5) + ["c"] * (i % 9) + base[(i + 1) % 3][:i] for i in range(40)]
+    starts = {}
+    for d, w in enumerate(words):
+        for i in range(len(w) - 11):
+            starts.setdefault(tuple(w[i:i + 12]), []).append((d, i))
+    gone = {(d, i + k) for places in starts.values() if len(places) > 1 for d, i in places for k in range(12)}
+    rows = spark.createDataFrame([(d, " ".join(w)) for d, w in enumerate(words)], "doc_id bigint, text string").coalesce(2)
+    found = {r["doc_id"]: r["kept_text"] for r in remove_repeated_passages(rows, 12).collect()}
+    assert found == {d: " ".join(x for i, x in enumerate(w) if (d, i) not in gone) for d, w in enumerate(words)}
+
+
+def test_repeated_passages_store_less_than_the_texts(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"{x:05x}" for x in rng.integers(0, 1 << 20, 1500)) for _ in range(80)] * 2
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+
+    def stored_bytes():
+        return sum(f.stat().st_size for f in pathlib.Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+    before = stored_bytes()
+    assert remove_repeated_passages(rows).where("n_removed = 1500").count() == len(texts)
+    assert stored_bytes() - before < sum(map(len, texts))
+
+
 def test_exact_duplicates(docs, empty):
     groups = {}
     for i, t in enumerate(_texts()):
