@@ -116,22 +116,26 @@ def process_batch(batch_df: DataFrame, batch: str, out: LiveOutputs,
     hold its views twice; none is ever lost.
     """
     new = take_new(batch_df, out.positions, batch)
-    decoded = events.decode_messages(new, carry=("record_ts", CLOCK)).persist()
+    taken = new.select(*messages.RECORD_KEY, CLOCK).persist()
+    decoded = events.decode_messages(new, carry=("record_ts", CLOCK))
+    # Kept are the few columns of views and rejects, spread by the shuffle that removes copies. Decoded
+    # messages are many times their stored size, and a large file's would all be in one task.
+    found = events.distinct_views(events.views_and_rejects(decoded, F.col(CLOCK), carry=("record_ts", CLOCK))).persist()
     try:
-        write_rejects(decoded, out.rejects, batch)
-        views = events.distinct_views(
-            events.view_events(decoded, F.col(CLOCK), carry=("record_ts", CLOCK)))
+        write_rejects(found, out.rejects, batch)
+        views = found.where("reason IS NULL").drop("reason", "value_text")
         archive_sink.write_batch(views, out.archive, batch)
         if count:
-            _count(decoded, views, batch, out, seconds)
-        record_taken(decoded, out.positions, batch)
+            _count(taken, views, batch, out, seconds)
+        record_taken(taken, out.positions, batch)
     finally:
-        decoded.unpersist()
+        found.unpersist()
+        taken.unpersist()
 
 
-def _count(decoded: DataFrame, views: DataFrame, batch: str, out: LiveOutputs, seconds: int) -> None:
+def _count(taken: DataFrame, views: DataFrame, batch: str, out: LiveOutputs, seconds: int) -> None:
     """Write a batch's counts per window, and publish the newest window that has ended."""
-    spark = decoded.sparkSession
+    spark = taken.sparkSession
     windowed = views.select(floor_time("record_ts", seconds).alias("window_start"),
                             *statistics.GROUP)
     counts = statistics.drop_missing_keys(
@@ -142,7 +146,7 @@ def _count(decoded: DataFrame, views: DataFrame, batch: str, out: LiveOutputs, s
     (spark.sql("SELECT /*+ REBALANCE(hour) */ * FROM {rows}", rows=rows)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour", "batch").parquet(out.counts))
-    clock = decoded.agg(F.max(CLOCK)).first()[0]
+    clock = taken.agg(F.max(CLOCK)).first()[0]
     if out.store and clock is not None:
         publish_newest(spark, out.counts, out.store, clock, seconds)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickvane.plans.archive import full_genre_totals_job
+from clickvane.schemas import MESSAGE
 from clickvane.sources import archive, documents, messages
 from clickvane.streaming import jobs
 
@@ -147,3 +148,22 @@ def test_a_batch_that_dies_is_done_again_on_a_new_checkpoint(spark, scratch, mon
         with pytest.raises(Exception):
             run("first")
     assert run("second") == 6  # reads everything again, and adds only what was not taken
+
+
+def test_a_batch_keeps_views_and_rejects_but_no_whole_messages(spark, scratch, monkeypatch):
+    kept = []
+
+    def look(found, *_):
+        kept.extend(json.loads(line) for line in found.toJSON().collect())
+
+    monkeypatch.setattr(jobs, "write_rejects", look)
+    # Made-up messages: one with a view and much else, and one that is no envelope.
+    rest = '"x":"' + "much else " * 50 + '"'
+    values = ['{"context":{' + rest + '},"events":[{"properties":{"core:productView":"1",' + rest + '}}]}', "not json"]
+    rows = [(0, i, "t", None, v.encode(), dt.datetime(2024, 1, 1)) for i, v in enumerate(values)]
+    batch = spark.createDataFrame(rows, MESSAGE).withColumn(jobs.CLOCK, F.lit(1).cast("bigint"))
+    jobs.process_batch(batch, "b", jobs.LiveOutputs(archive=f"{scratch}/archive", rejects=f"{scratch}/rejects",
+                                                    checkpoint=f"{scratch}/checkpoint"), count=False)
+    assert {r["kafka_offset"]: r.get("value_text") for r in kept} == {0: None, 1: "not json"}
+    assert not any("much else" in json.dumps(r) for r in kept)
+    assert archive.read_archive_files(spark, f"{scratch}/archive").count() == 1
