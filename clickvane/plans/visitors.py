@@ -3,6 +3,9 @@ suggestions, the way to the checkout, and who is the same person."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from clickvane import tables
@@ -11,10 +14,11 @@ from clickvane.operators import events
 from clickvane.operators.components import connected_components
 from clickvane.operators.statistics import valid_genre_id
 from clickvane.plans.archive import ARCHIVE_PARSE_SQL
-from clickvane.session import stored
+from clickvane.session import ship_package, stored
 from clickvane.sources import archive
 
 SESSION_GAP_SECONDS = 1800
+MATRIX_CELLS = 1 << 22  # 32 MB
 FUNNEL = ("product", "cart", "checkout")
 
 
@@ -95,7 +99,6 @@ def coviews(views: DataFrame) -> DataFrame:
         "genre_a", "genre_b", "visitors", (F.col("visitors") / either).alias("similarity"))
 
 
-
 def suggestions(views: DataFrame, k: int = 3) -> DataFrame:
     """``visitorId, rank, genreId, score``: the ``k`` genres most similar to what a visitor has viewed
     (distinct ``visitorId, genreId`` rows), without those viewed already.
@@ -104,17 +107,68 @@ def suggestions(views: DataFrame, k: int = 3) -> DataFrame:
     decimals are ordered by genre. Visitors with the same genres are scored once.
     """
     pairs = stored(coviews(views), "coviews")
-    similar = pairs.selectExpr("genre_a AS genre", "genre_b AS genreId", "similarity").unionByName(
-        pairs.selectExpr("genre_b AS genre", "genre_a AS genreId", "similarity"))
     visitors = stored(views.groupBy("visitorId").agg(F.sort_array(F.collect_list("genreId")).alias("genres")), "genre-sets")
-    scores = (visitors.select("genres").distinct().select("genres", F.explode("genres").alias("genre"))
-              .join(similar, "genre").where(~F.array_contains("genres", F.col("genreId")))
-              .groupBy("genres", "genreId").agg(F.sum("similarity").alias("score")))
-    best = Window.partitionBy("genres").orderBy(F.round("score", 9).desc(), "genreId")
-    chosen = scores.where("score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    # A number of partitions, as there is much more to compute for these few rows than their size tells.
+    parts = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = best_similar(visitors.select("genres").repartition(parts, "genres").distinct(), pairs, k)
     return visitors.join(chosen, "genres").select("visitorId", "rank", "genreId", "score")
 
 
+def best_similar(sets: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """``genres, rank, genreId, score``: the ``k`` best genres for each of the distinct sets ``genres``.
+
+    Nearly every genre is similar to some genre of a set, so a row for each would be many times the input.
+    Instead each task adds up rows of the similarity matrix and keeps a set's best. A larger matrix is taken
+    in blocks of columns of at most ``MATRIX_CELLS``, one after the other.
+    """
+    spark = sets.sparkSession
+    ship_package(spark)
+    similar = pairs.selectExpr("genre_a AS genre", "genre_b AS genreId", "similarity").unionByName(
+        pairs.selectExpr("genre_b AS genre", "genre_a AS genreId", "similarity"))
+    genres = similar.select("genreId").distinct().sort("genreId").toArrow()["genreId"].combine_chunks()
+    width = max(1, MATRIX_CELLS // max(1, len(genres)))
+    schema = "genres array<string>, genreId string, score double"
+    found = spark.createDataFrame([], schema)
+    for first in range(0, len(genres), width):
+        names = genres[first:first + width]
+        block = similar.where(F.col("genreId").between(names[0].as_py(), names[-1].as_py())).toArrow()
+        matrix = np.zeros((len(genres), len(names)))
+        matrix[pc.index_in(block["genre"], genres).to_numpy(), pc.index_in(block["genreId"], names).to_numpy()] = block["similarity"]
+        best = sets.mapInArrow(_best_columns(matrix, genres, first, k), schema)
+        found = found.unionByName(stored(best, "suggested"))
+    order = Window.partitionBy("genres").orderBy(F.round("score", 9).desc(), "genreId")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _best_columns(matrix: np.ndarray, genres: pa.Array, first: int, k: int):
+    """For batches of ``genres`` sets: the columns of ``matrix``, which begin at genre ``first``, with the ``k``
+    highest sums above 0 over a set's rows."""
+    def best(viewed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores = matrix[viewed].sum(axis=0)
+        own = viewed - first
+        scores[own[(own >= 0) & (own < len(scores))]] = 0
+        rounded = np.round(scores, 9)
+        least = np.partition(rounded, -k)[-k] if k < len(rounded) else 0
+        at = np.flatnonzero((rounded >= least) & (scores > 0))
+        at = at[np.argsort(-rounded[at], kind="stable")][:k]
+        return at + first, scores[at]
+
+    def run(batches):
+        for batch in batches:
+            sets = batch["genres"]
+            rows, codes = pc.list_parent_indices(sets).to_numpy(), pc.index_in(pc.list_flatten(sets), genres)
+            known = codes.is_valid().to_numpy(zero_copy_only=False)
+            rows, codes = rows[known], codes.drop_null().to_numpy()
+            ends = np.searchsorted(rows, np.arange(len(sets) + 1))
+            found = [best(codes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            if found:
+                of = np.repeat(np.arange(len(sets)), [len(at) for at, _ in found])
+                yield pa.record_batch([sets.take(pa.array(of)), genres.take(pa.array(np.concatenate([at for at, _ in found]))),
+                                       pa.array(np.concatenate([s for _, s in found]))], ["genres", "genreId", "score"])
+
+    return run
+
+
 def visitor_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three genres for each visitor that fit what they have viewed but are new to them."""
     return suggestions(_viewed_genres(spark, tables_dir))

@@ -19,6 +19,25 @@ def test_suggestions(spark):
         assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(found, expected))
 
 
+def test_suggestions_from_blocks_of_the_matrix(spark, monkeypatch):
+    monkeypatch.setattr(visitors, "MATRIX_CELLS", 30)
+    rng = random.Random(2)
+    seen = {(f"v{rng.randrange(25)}", f"g{int(rng.paretovariate(0.7)) % 9}") for _ in range(90)}
+    viewed = {}
+    for v, g in seen:
+        viewed.setdefault(v, set()).add(g)
+    fans = {g: {v for v, s in viewed.items() if g in s} for _, g in seen}
+    expected = {}
+    for v, own in viewed.items():
+        scores = {g: sum(len(fans[g] & fans[h]) / len(fans[g] | fans[h]) for h in own) for g in fans.keys() - own}
+        best = sorted((-round(s, 9), g) for g, s in scores.items() if s > 0)[:3]
+        expected |= {(v, i + 1): (g, -s) for i, (s, g) in enumerate(best)}
+    found = visitors.suggestions(spark.createDataFrame(sorted(seen), "visitorId string, genreId string"))
+    assert {(r["visitorId"], r["rank"]): (r["genreId"], round(r["score"], 9)) for r in found.collect()} == expected
+    # No row for each set of genres and similar genre: only visitors are joined, with their suggestions.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_funnel(spark):
     rng = random.Random(5)
     names = ["product:1", "product", "cart:x", "checkout", "checkout:a:b", "home", "products", "", None]
