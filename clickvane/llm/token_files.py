@@ -16,8 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
@@ -26,13 +26,12 @@ from clickvane.session import run_dir, ship_package, stored
 
 BATCH_ROWS = 256
 CACHED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 5000
 
-# How byte-level BPE tokenizers split text before merging (a published pattern).
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Beyond these characters, letter classes may differ between Unicode versions.
-_FAMILIAR = re.compile("[\x00-ɏ]*")
 # A space that does not start a word, so that splitting there could change the tokens.
 _ODD_SPACE = re.compile(r" (?:\s|$)")
+# Marks that are pieces of their own after a word's letters.
+_ENDS = frozenset(".,;:!?")
 
 
 class WordEncoder:
@@ -54,46 +53,53 @@ class WordEncoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _raw(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        self.ends = {end: self.whole(end) for end in _ENDS}
 
     def whole(self, text: str) -> bytes:
-        return self._raw(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        # Unlike encode(), this does not work out where in the text each token stands.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian bytes; none for null."""
-        split = [None if self.special.search(t) or _ODD_SPACE.search(t) else t.split(" ")
-                 for t in (text or "" for text in texts)]
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self._encode([text or "" for text in texts[i:i + TEXTS_AT_ONCE]])
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        # What comes before a text's first space has no space of its own; the rest is looked up by word.
+        starts = [(t, "", "") if self.special.search(t) or _ODD_SPACE.search(t) else t.partition(" ") for t in texts]
+        split = pc.split_pattern(pa.array([rest if space else None for _, space, rest in starts], pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.words) > CACHED_WORDS:
-            self.words, self.pieces = {}, {}
-        self._learn(set().union(*(words[1:] for words in split if words)) - self.words.keys())
-        known = self.words
-        for text, words in zip(texts, split):
-            if words is None:
-                yield self.whole(text)
-            else:
-                yield self.whole(words[0]) + b"".join(map(known.__getitem__, words[1:]))
-
-    def _learn(self, words: set[str]) -> None:
-        plain = {w for w in words if w.isalpha()}
-        split = {w: SPLIT.findall(" " + w) if _FAMILIAR.fullmatch(w) else [" " + w] for w in words - plain}
-        new = set().union(*split.values()) - self.pieces.keys()
-        first = {p[1:] for p in new if p[0] == " " and p[1:].isalpha()}
-        self._learn_plain([*(plain | first) - self.words.keys()])
-        self.pieces.update([(" " + w, self.words[w]) for w in first])
-        rest = [p for p in new if p not in self.pieces]
-        for piece, code in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self.pieces[piece] = self._raw(code.ids)
-        for word, pieces in split.items():
-            self.words[word] = b"".join([self.pieces[p] for p in pieces])
-
-    def _learn_plain(self, words: list[str], at_once: int = 1000) -> None:
-        """Words of letters alone, many in one call; their ids part where a token begins with a space."""
+            self.words = {}
+        known = [self.words.get(w) for w in distinct]
+        new = [i for i, code in enumerate(known) if code is None]
+        self._learn([distinct[i] for i in new])
+        for i in new:
+            known[i] = self.words[distinct[i]]
+        ids = pa.array(known, pa.large_binary()).take(words.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False))
+        cuts = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])].tolist() if len(ids) else [0] * (len(texts) + 1)
+        data = memoryview(data or b"")
+        for (first, _, _), a, b in zip(starts, cuts, cuts[1:]):
+            yield self.whole(first) + data[a:b]
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words, each with a space before it."""
+        ended = [w for w in words if w[-1] in _ENDS and w[:-1].isalpha()]
+        stems = {w[:-1] for w in ended}
+        stems.update(words)
+        stems.difference_update(ended)
+        self._learn_joined([w for w in stems if w not in self.words])
+        for w in ended:
+            self.words[w] = self.words[w[:-1]] + self.ends[w[-1]]
+
+    def _learn_joined(self, words: list[str], at_once: int = 250) -> None:
+        """Many words in one call; their ids part where a token begins with a space."""
         for i in range(0, len(words), at_once):
             some = words[i:i + at_once]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, self.dtype)
+            ids = np.frombuffer(self.whole(" " + " ".join(some)), self.dtype)
             cuts = [*(np.flatnonzero(self.spaced[ids]) * ids.itemsize).tolist(), ids.nbytes]
             if len(cuts) == len(some) + 1:
                 raw = ids.tobytes()

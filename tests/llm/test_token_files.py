@@ -38,6 +38,28 @@ def test_word_encoder_equals_whole_texts(tokenizer_path):
         assert found == _whole(tokenizer_path)
 
 
+class _Asked:
+    """A tokenizer that notes what it is asked to encode."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, []
+
+    def __getattr__(self, name):
+        def call(texts, **options):
+            self.texts += [texts] if isinstance(texts, str) else texts
+            return getattr(self.tokenizer, name)(texts, **options)
+        return call
+
+
+def test_known_words_need_no_tokenizer(tokenizer_path):
+    encoder = WordEncoder(tokenizer_path)
+    list(encoder.encode(["in the thin"]))
+    asked = encoder.tokenizer = _Asked(encoder.tokenizer)
+    found = np.frombuffer(*encoder.encode(["in thin, the! thin."]), encoder.dtype).tolist()
+    assert asked.texts == ["in"]
+    assert found == Tokenizer.from_file(tokenizer_path).encode("in thin, the! thin.", add_special_tokens=False).ids
+
+
 def test_round_trip(spark, tokenizer_path):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id bigint, text string, start string")
     files = write_token_files(docs.repartition(3), tokenizer_path, end_id=2, length=64)
