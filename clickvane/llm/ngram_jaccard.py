@@ -33,6 +33,9 @@ from clickvane.session import stored
 FRAGMENT_BITS = 3
 CENTRES = 4
 COUNTED = np.uint64(int(0.4 * 2 ** 64))  # shingles with lower hashes are counted
+# They are counted by the first 40 bits of their hashes, which take less disk. Where two fall together, they
+# only seem less rare than they are, so that their documents are looked at more closely.
+CUT_BITS = np.uint64(24)
 _NONE = np.zeros(0, np.int64)
 
 
@@ -77,7 +80,8 @@ def _sampled_shingles(docs: DataFrame, width: int) -> DataFrame:
         low = [s[:np.searchsorted(s, COUNTED)] for s in sets]
         row = np.repeat(np.arange(len(sets)), [len(s) for s in low])
         sizes = np.array([len(s) for s in sets], np.int64)
-        return pa.record_batch([pa.array(np.concatenate(low).view(np.int64)), batch["doc_id"].take(pa.array(row)),
+        codes = np.concatenate(low) >> CUT_BITS
+        return pa.record_batch([pa.array(codes.view(np.int64)), batch["doc_id"].take(pa.array(row)),
                                 pa.array(sizes[row])], ["shingle", "doc_id", "n"])
 
     return map_arrow(docs.where("doc_id IS NOT NULL"), run, "shingle bigint, doc_id bigint, n bigint")

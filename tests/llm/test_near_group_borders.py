@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from clickvane.llm import ngram_jaccard
 from clickvane.llm.ngram_jaccard import near_duplicates
 
 
@@ -39,3 +40,9 @@ def test_links_at_the_border_of_large_groups(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()} == dict(enumerate(component))
     assert 12 < len(set(component)) < len(texts) / 2
+
+
+def test_shingles_are_counted_by_short_codes(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"word{i}" for i in range(100)))], "doc_id bigint, text string")
+    codes = [r["shingle"] for r in ngram_jaccard._sampled_shingles(docs, 5).collect()]
+    assert len(codes) > 10 and all(0 <= c < 2 ** 40 for c in codes)
