@@ -12,9 +12,10 @@ group:
    frequent shingles out of the prefixes that bring pairs together.
 3. The shingle order is cut into fragments. Each fragment counts its own partial overlaps for the
    candidate pairs, and the sums per pair decide.
-4. Pairs are first taken between documents and a few centres of each shingle's group. Whatever
-   these links already connect is not compared again. Groups that are still apart are then checked
-   for links between any of their members, so none is missed.
+4. Pairs are first taken between documents and a few centres of each shingle's group, then between
+   what is left and the most typical document of each group found. Whatever these links already
+   connect is not compared again. Groups that are still apart are then checked for links between
+   any of their members, so none is missed.
 """
 
 from __future__ import annotations
@@ -125,18 +126,15 @@ def _similar(sets: DataFrame, percent: int) -> DataFrame:
                    .agg(F.collect_list("shingle").alias("part"), F.collect_list("lead").alias("leads")), "fragments")
     leads = parts.select("id", "n", F.inline("leads")).select("shingle", "id", "n", "rest")
 
-    links = None
-    for round_keys in ([], ["shingle"]):
-        grouped = _grouped(leads, links)
-        centres = [F.min_by(F.struct("id", "n", "rest", "unit"), F.xxhash64("id", F.lit(i), *round_keys))
-                   for i in range(CENTRES)]
-        centres = grouped.groupBy("shingle").agg(F.array_distinct(F.array(*centres)).alias("centres"))
-        centres = centres.select("shingle", F.explode("centres").alias("c"))
-        near = grouped.join(centres, "shingle").where(
-            (F.col("unit") != F.col("c.unit")) & _may_link("n", "rest", "c.n", "c.rest", percent))
-        near = near.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b"))
-        found = _verified(near.distinct(), parts, percent)
-        links = stored(found if links is None else links.unionByName(found), "similar")
+    centres = [F.min_by(F.struct("id", "n", "rest"), F.xxhash64("id", F.lit(i))) for i in range(CENTRES)]
+    centres = leads.groupBy("shingle").agg(F.array_distinct(F.array(*centres)).alias("centres"))
+    centres = centres.select("shingle", F.explode("centres").alias("c"))
+    near = leads.join(centres, "shingle").where(
+        (F.col("id") != F.col("c.id")) & _may_link("n", "rest", "c.n", "c.rest", percent))
+    near = near.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
+    links = stored(_verified(near, parts, percent), "similar")
+    near = _near_groups(_grouped(leads, parts, links), percent, least_size=2)
+    links = stored(links.unionByName(_verified(near, parts, percent)), "similar")
     return links.unionByName(_between_groups(leads, parts, links, percent))
 
 
@@ -148,15 +146,8 @@ def _between_groups(leads: DataFrame, parts: DataFrame, links: DataFrame, percen
     lacks: by shingles that the centre does not have, or by being smaller. Only these are compared,
     so a set just outside a large group does not meet all of it.
     """
-    rows = _grouped(leads, links)
-    # Stored, so that joining them back does not gather all of a large group in one task.
-    weights = stored(rows.groupBy("unit").agg(F.count("*").alias("weight")), "weights")
-    rows = stored(rows.join(weights, "unit"), "apart")
-    groups = rows.groupBy("shingle", F.col("unit").alias("b"), F.col("weight").alias("weight_b")).agg(
-        F.min("n").alias("least"), F.max("rest").alias("most"))
-    near = rows.join(groups, "shingle").where((F.struct("weight", "unit") < F.struct("weight_b", "b"))
-                                              & _may_link("n", "rest", "least", "most", percent))
-    near = near.select(F.col("id").alias("a"), "b").distinct()
+    rows = _grouped(leads, parts, links)
+    near = _near_groups(rows, percent)
     met = stored(near.join(_overlaps(near, parts), ["a", "b"], "left"), "centres-met")
     found = met.where(_similar_enough("n_a", "n_b", "both", percent)).select("a", "b")
     missed = met.join(found, ["a", "b"], "left_anti").select(
@@ -180,17 +171,45 @@ def _between_groups(leads: DataFrame, parts: DataFrame, links: DataFrame, percen
     return found.unionByName(_verified(others, parts, percent))
 
 
-def _grouped(leads: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``leads`` with the group (``unit``) that each set belongs to so far; shingles whose sets
-    are all in one group have nothing left to compare and go."""
-    if links is None:
-        return leads.withColumn("unit", F.col("id"))
+def _near_groups(rows: DataFrame, percent: int, least_size: int = 1) -> DataFrame:
+    """``a, b`` for each set and the centre of each larger group that it may link with."""
+    groups = rows.where(F.col("size") >= least_size).groupBy(
+        "shingle", F.col("unit").alias("b"), F.col("size").alias("size_b")).agg(
+        F.min("n").alias("least"), F.max("rest").alias("most"))
+    near = rows.join(groups, "shingle").where((F.struct("size", "unit") < F.struct("size_b", "b"))
+                                              & _may_link("n", "rest", "least", "most", percent))
+    return near.select(F.col("id").alias("a"), "b").distinct()
+
+
+def _grouped(leads: DataFrame, parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``leads`` with the group that each set belongs to so far: its centre (``unit``) and ``size``.
+    Shingles whose sets are all in one group have nothing left to compare and go."""
     groups = connected_components(links)
     named = (leads.join(groups, F.col("id") == F.col("node"), "left")
-             .select("shingle", "id", "n", "rest", F.coalesce("component", "id").alias("unit")))
+             .select("shingle", "id", "n", "rest", F.coalesce("component", "id").alias("component")))
     named = stored(named, "grouped")
-    mixed = named.groupBy("shingle").agg(F.min("unit").alias("lo"), F.max("unit").alias("hi"))
-    return named.join(mixed.where("lo < hi").select("shingle"), "shingle")
+    mixed = named.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    rows = named.join(mixed.where("lo < hi").select("shingle"), "shingle")
+    # Stored, so that joining them back does not gather all of a large group in one task.
+    centres = stored(_centres(groups.join(rows, "component", "left_semi"), parts), "group-centres")
+    return stored(rows.join(centres, "component", "left").select(
+        "shingle", "id", "n", "rest", F.coalesce("unit", "component").alias("unit"),
+        F.coalesce("size", F.lit(1)).alias("size")), "apart")
+
+
+def _centres(groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """``component, unit, size`` for groups given as ``node, component``: the centre ``unit`` is the
+    set that differs least from all others of its group, summed.
+
+    A set of ``n`` shingles differs from all sets together by ``n`` times their number, less twice
+    how often its shingles occur among them, plus what is the same for each. So no pairs are needed.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    held = parts.join(groups, F.col("id") == F.col("node")).select("component", "id", "n", F.explode("part").alias("shingle"))
+    times = stored(held.groupBy("component", "shingle").agg(F.count("*").alias("times")), "group-shingles")
+    common = held.join(times, ["component", "shingle"]).groupBy("component", "id", "n").agg(F.sum("times").alias("common"))
+    differs = F.struct(F.col("n") * F.col("size") - 2 * F.col("common"), "id")
+    return common.join(sizes, "component").groupBy("component", "size").agg(F.min_by("id", differs).alias("unit"))
 
 
 def _may_link(n: str, rest: str, m: str, rest_m: str, percent: int) -> Column:

@@ -46,3 +46,26 @@ def test_shingles_are_counted_by_short_codes(spark):
     docs = spark.createDataFrame([(1, " ".join(f"word{i}" for i in range(100)))], "doc_id bigint, text string")
     codes = [r["shingle"] for r in ngram_jaccard._sampled_shingles(docs, 5).collect()]
     assert len(codes) > 10 and all(0 <= c < 2 ** 40 for c in codes)
+
+
+def test_few_pairs_are_compared_in_a_large_group(spark, monkeypatch):
+    """Made-up copies of one text, some with so many changed words that they only link with copies that have
+    few. The first ones, which name the group, are among the most changed."""
+    rng = np.random.default_rng(5)
+    texts = []
+    for changes in sorted(rng.integers(0, 5, 500), reverse=True):
+        words = [f"word{i}" for i in range(150)]
+        for i in rng.choice(150, changes, replace=False):
+            words[i] = f"new{rng.integers(10 ** 9)}"
+        texts.append(" ".join(words))
+    compared = []
+    overlaps = ngram_jaccard._overlaps
+
+    def counted(pairs, parts):
+        compared.append(pairs.count())
+        return overlaps(pairs, parts)
+
+    monkeypatch.setattr(ngram_jaccard, "_overlaps", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r["component_id"] for r in near_duplicates(docs).collect()} == {0}
+    assert sum(compared) < 10 * len(texts)
